@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "catalign",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.executorEnv.PYTHONPATH", pkg_root)
     )
@@ -56,13 +57,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Folder for deliverables: ``catalign.output.dir`` when set, else a
-    ``deliverables`` folder beside the shared checkpoint folder."""
+    ``catalign`` folder in the shared checkpoint folder, else in the session's
+    warehouse folder."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
     if d:
         return d.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/deliverables"
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if ckpt:
+        return ckpt.rstrip("/") + "/catalign"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/catalign"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """``<output root>/<job>``: where a job keeps its deliverables."""
+    return f"{output_root(spark)}/{job}"
