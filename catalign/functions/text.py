@@ -12,9 +12,13 @@ character), and combining marks already present in the input are removed with
 ``\\p{Mn}``. Characters whose decomposition has several base characters
 (Hangul syllables and some Indic vowel signs) are left as they are.
 
+Case mapping is folded into the same ``translate`` table (one pass, no
+per-row case-mapping library call); only strings holding a character whose
+case mapping has several characters fall back to Spark's ``lower``/``upper``.
+
 White space means what Python's ``str.isspace`` accepts (this includes the
-no-break space and the ASCII separators 0x1C-0x1F, which Java's ``\\s`` does
-not), generated from the interpreter's Unicode tables.
+no-break space and the ASCII separators 0x1C-0x1F): ends are trimmed with
+``trim(str, chars)`` and inner runs matched by the Unicode White_Space class.
 """
 
 from __future__ import annotations
@@ -26,48 +30,86 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@functools.lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Return (from, to) strings for ``translate``.
+def _base(ch: str) -> str:
+    """``ch`` after canonical decomposition with nonspacing marks removed."""
+    dec = unicodedata.normalize("NFD", ch)
+    if dec == ch:
+        return ch
+    return "".join(c for c in dec if unicodedata.category(c) != "Mn")
+
+
+# Capital letters whose lower case depends on the position in the word (Greek
+# capital sigma becomes final sigma at the end of a word).
+CONTEXT_CASED = "Σ"
+
+
+@functools.lru_cache(maxsize=None)
+def _fold_table(case: str) -> tuple[str, str, str]:
+    """``translate`` table folding accents and, for ``case`` ``lower`` or
+    ``upper``, letter case in one pass: (from, to, special).
 
-    Characters that decompose into one base character plus marks map to that
-    base character; characters that decompose into marks only are placed at the
-    end of ``from`` with no partner, which makes ``translate`` delete them.
+    Characters that fold to one character map to it; characters that fold to
+    nothing come last in ``from`` with no partner, so ``translate`` deletes
+    them. ``special`` lists characters whose case mapping has several
+    characters (``ß`` -> ``SS``); strings holding one take the built-in case
+    function instead.
     """
-    src, dst, dropped = [], [], []
+    src, dst, dropped, special = [], [], [], []
     for cp in range(0x30000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        dec = unicodedata.normalize("NFD", ch)
-        if dec == ch:
+        base = _base(ch)
+        if case == "lower":
+            mapped = base.lower()
+        elif case == "upper":
+            mapped = base.upper()
+        else:
+            mapped = base
+        if mapped == ch:
             continue
-        base = "".join(c for c in dec if unicodedata.category(c) != "Mn")
-        if len(base) == 1:
-            src.append(ch)
-            dst.append(base)
-        elif not base:
+        if case == "lower" and ch in CONTEXT_CASED:
+            special.append(ch)
+        elif not mapped:
             dropped.append(ch)
-    return "".join(src) + "".join(dropped), "".join(dst)
+        elif len(mapped) == 1:
+            src.append(ch)
+            dst.append(mapped)
+        elif len(base) == 1 and base != mapped:
+            special.append(ch)
+    return "".join(src) + "".join(dropped), "".join(dst), "".join(special)
 
 
 @functools.lru_cache(maxsize=1)
+def whitespace_chars() -> str:
+    """Every code point Python's ``str.isspace`` accepts."""
+    return "".join(chr(cp) for cp in range(0x110000) if chr(cp).isspace())
+
+
 def whitespace_class() -> str:
-    """A Java regex character class of every code point ``str.isspace`` accepts."""
-    cps = [cp for cp in range(0x110000) if chr(cp).isspace()]
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in cps) + "]"
+    """A Java regex class equal to ``str.isspace``: the Unicode White_Space
+    property plus the ASCII separators 0x1C-0x1F."""
+    return r"(?U)[\s\x{1C}-\x{1F}]"
+
+
+def _folded(c: Column, case: str) -> Column:
+    src, dst, special = _fold_table(case)
+    out = F.regexp_replace(F.translate(c, src, dst), r"\p{Mn}", "")
+    if special and case in ("lower", "upper"):
+        fallback = F.lower(out) if case == "lower" else F.upper(out)
+        cls = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in special) + "]"
+        out = F.when(out.rlike(cls), fallback).otherwise(out)
+    return out
 
 
 def strip_accents(c: Column) -> Column:
     """Canonical decomposition with nonspacing marks removed (``á`` -> ``a``)."""
-    src, dst = _fold_table()
-    return F.regexp_replace(F.translate(c, src, dst), r"\p{Mn}", "")
+    return _folded(c, "none")
 
 
 def trim_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space (Python ``str.strip`` semantics)."""
-    ws = whitespace_class()
-    return F.regexp_replace(c, f"^{ws}+|{ws}+$", "")
+    return F.trim(c, F.lit(whitespace_chars()))
 
 
 def _as_text(col: str | Column) -> Column:
@@ -78,21 +120,20 @@ def _as_text(col: str | Column) -> Column:
 def clean_text(col: str | Column) -> Column:
     """Fold a job title: NULL as empty, accents removed, lower case, white-space
     runs collapsed to one space, ends trimmed; punctuation and digits kept."""
-    ws = whitespace_class()
-    folded = F.lower(strip_accents(_as_text(col)))
-    return trim_whitespace(F.regexp_replace(folded, f"{ws}+", " "))
+    folded = _folded(_as_text(col), "lower")
+    return trim_whitespace(F.regexp_replace(folded, whitespace_class() + "+", " "))
 
 
 def upper_match_key(col: str | Column) -> Column:
     """Fold a place name: accents removed, upper case, ends trimmed, inner
     spacing kept exactly."""
-    return trim_whitespace(F.upper(strip_accents(_as_text(col))))
+    return trim_whitespace(_folded(_as_text(col), "upper"))
 
 
 def lower_match_key(col: str | Column) -> Column:
     """Fold an education value: accents removed, lower case, ends trimmed,
     inner spacing kept exactly."""
-    return trim_whitespace(F.lower(strip_accents(_as_text(col))))
+    return trim_whitespace(_folded(_as_text(col), "lower"))
 
 
 def parent_code(col: str | Column) -> Column:

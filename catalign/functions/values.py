@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalign.functions.text import whitespace_class
+from catalign.functions.text import trim_whitespace
 
 # Text values that spreadsheet and CSV readers treat as "missing"; a field equal
 # to one of these (exactly, case and spaces significant) becomes NULL.
@@ -48,8 +48,7 @@ def coerce_numeric(col: str | Column) -> Column:
     fraction, optional exponent, surrounding white space allowed. Anything else
     (decimal comma, trailing letters, NaN, infinity, words, NULL) gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    ws = whitespace_class()
-    body = F.regexp_replace(c, f"^{ws}+|{ws}+$", "")
+    body = trim_whitespace(c)
     ok = body.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(ok, body.try_cast("double"))
 
