@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalign.plans import quality
@@ -38,13 +38,6 @@ def target_path(base: str, name: str, stamp: str | None) -> str:
     return f"{base.rstrip('/')}/{name}_{stamp}" if stamp else f"{base.rstrip('/')}/{name}"
 
 
-def _written(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    rows = spark.read.format(fmt).load(path).count() if fmt != "csv" else None
-    if rows is None:
-        rows = spark.read.text(path).count()
-    return spark.createDataFrame([(path, int(rows))], "ruta string, registros bigint")
-
-
 def analysis_projection(df: DataFrame, columns: Sequence[str] = ANALYSIS_COLUMNS) -> DataFrame:
     """The analysis columns that exist in ``df``, in their fixed order."""
     present = set(df.columns)
@@ -96,6 +89,7 @@ def write_csv(df: DataFrame, base: str, name: str, stamp: str | None = None) ->
     (out.write.mode("overwrite").option("header", True).option("sep", ";")
      .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
      .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     n = df.sparkSession.read.option("header", True).option("sep", ";").option("quote", '"') \
         .option("escape", '"').option("multiLine", True).csv(path).count()
@@ -137,5 +131,5 @@ def write_run_metrics(metrics: DataFrame, base: str, name: str = "metricas_pipel
     """Save the one-row run metrics as JSON at ``<base>/<name>``, replacing the
     previous run's file."""
     path = target_path(base, name, None)
-    metrics.coalesce(1).write.mode("overwrite").json(path)
-    return metrics.sparkSession.read.json(path)
+    metrics.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return metrics.sparkSession.read.schema(metrics.schema).json(path)

@@ -64,19 +64,24 @@ def read_csv_records(spark: SparkSession, path: str, tokens: tuple[str, ...] = M
                      multi_line: bool = True) -> DataFrame:
     """Read delimited text records under ``path`` as text columns.
 
-    ``path`` must end in ``.csv`` (any case). ``multi_line`` allows quoted line
+    ``path`` is a ``.csv`` file or a folder of them (the extension compares
+    in any case; any other file type fails the job). ``multi_line`` allows quoted line
     breaks inside fields (each file is then read by one task).
     """
-    if not path.rstrip("/").lower().endswith(".csv"):
-        raise ValueError(f"unsupported file type (expected .csv): {path}")
+    files = list_files(spark, path) if not path.lower().endswith((".txt", ".xls")) else [path]
+    wrong = [f for f in files if not f.lower().endswith(".csv")]
+    if wrong or not files:
+        raise ValueError(f"unsupported file type (expected .csv): {wrong[0] if wrong else path}")
     groups: dict[str, list[str]] = defaultdict(list)
-    for f in list_files(spark, path):
+    for f in files:
         groups[sniff_delimiter(header_line(spark, f))].append(f)
     frames = []
     for sep, files in groups.items():
         df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("multiLine", multi_line).option("encoding", "UTF-8")
-              .option("inferSchema", False).option("mode", "PERMISSIVE").csv(files))
+              .option("inferSchema", False).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(files))
         first = df.columns[0]
         if first.startswith(BOM):
             df = df.withColumnRenamed(first, first[len(BOM):])
