@@ -97,15 +97,23 @@ def fuzzy_level_join(keys: DataFrame, rules: DataFrame, key: str = "clave",
 
 
 def standardize_education(records: DataFrame, rules: DataFrame, column: str = "nivel_escolaridad",
-                          fuzzy: bool = True, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+                          fuzzy: bool = True, threshold: float = FUZZY_THRESHOLD,
+                          key_source: DataFrame | None = None) -> DataFrame:
     """Add ``nivel_educativo_norm``, ``nivel_educativo_metodo`` and
-    ``nivel_educativo_score`` to every record; the row count is kept."""
+    ``nivel_educativo_score`` to every record; the row count is kept.
+
+    ``key_source`` (default: ``records``) supplies the distinct values to
+    match; pass the raw records when ``records`` carries earlier joins, so the
+    key pass does not recompute them.
+    """
     k = "_edu_key"
     exact = F.broadcast(exact_rules(rules).select(
         F.col("clave").alias(k), F.col("nivel").alias("_edu_exact")))
     keyed = (records.withColumn(k, lower_match_key(column))
              .join(exact, on=k, how="left"))
-    open_keys = keyed.filter(F.col("_edu_exact").isNull() & (F.col(k) != "")).select(k)
+    source = (key_source if key_source is not None else records).select(lower_match_key(column).alias(k))
+    open_keys = (source.filter(F.col(k) != "").distinct()
+                 .join(exact.select(k), on=k, how="left_anti"))
     mapping = longest_substring_join(open_keys, rules, key=k).select(k, "nivel", "metodo", "score")
     if fuzzy:
         rest = open_keys.distinct().join(mapping.select(k), on=k, how="left_anti")

@@ -89,9 +89,13 @@ def fuzzy_best_join(keys: DataFrame, catalog: DataFrame, key: str = "clave_final
 
 def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: DataFrame,
                              column: str = "municipio", fuzzy: bool = True,
-                             threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+                             threshold: float = FUZZY_THRESHOLD,
+                             key_source: DataFrame | None = None) -> DataFrame:
     """Add the six catalog fields (``divipola_*``, ``longitud``, ``latitud``),
-    ``divipola_metodo`` and ``divipola_score`` to every record."""
+    ``divipola_metodo`` and ``divipola_score`` to every record.
+
+    ``key_source`` (default: ``records``) supplies the distinct values for the
+    fuzzy tier."""
     keyed = alias_rewrite(records, aliases, column)
     table = broadcast_if_small(names_by_key(catalog), ("_name_key", "nombre_municipio",
                                                        "nombre_departamento"))
@@ -99,9 +103,12 @@ def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: Da
     keyed = keyed.join(exact, on="clave_final", how="left")
     found_exact = F.col("_exact_ord").isNotNull() & (F.col("clave_final") != "")
     if fuzzy:
-        open_keys = keyed.filter(~found_exact & (F.col("clave_final") != "")).select("clave_final")
+        source = alias_rewrite((key_source if key_source is not None else records).select(column),
+                               aliases, column).select("clave_final")
+        open_keys = (source.filter(F.col("clave_final") != "").distinct()
+                     .join(exact.select("clave_final"), "clave_final", "left_anti"))
         names = catalog.select("ord", upper_match_key("nombre_municipio").alias("_name_key"))
-        hits = fuzzy_best(open_keys.distinct(), "clave_final", names, "_name_key", "ord", threshold)
+        hits = fuzzy_best(open_keys, "clave_final", names, "_name_key", "ord", threshold)
         mapping = hits.select("clave_final", F.col("ord").alias("_fz_ord"), F.col("score").alias("_fz_sc"))
         keyed = attach_mapping(keyed, mapping, "clave_final")
     else:

@@ -39,21 +39,26 @@ def vectors_for(stored: DataFrame, encoder_id: str) -> DataFrame:
 
 
 def catalog_vectors(catalog: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``ord, vector`` of every catalog title that has a vector."""
+    """``ord, vector`` of every catalog title that has a vector (``vectors``
+    is already size-checked by the caller)."""
     titles = catalog.select("ord", clean_text("nombre_denominacion").alias("texto"))
-    return titles.join(broadcast_if_small(vectors, ("texto",)), "texto").select("ord", "vector")
+    return titles.join(vectors, "texto").select("ord", "vector")
 
 
 def standardize_occupation(records: DataFrame, catalog: DataFrame, stored_vectors: DataFrame,
                            column: str = "ocupacion", encoder_id: str = DEFAULT_ENCODER,
-                           threshold: float = THRESHOLD) -> DataFrame:
+                           threshold: float = THRESHOLD,
+                           key_source: DataFrame | None = None) -> DataFrame:
     """Add ``cuoc_similitud``, ``cuoc_imputado`` and the five ``cuoc_`` catalog
-    fields (NULL unless accepted) to every record."""
+    fields (NULL unless accepted) to every record.
+
+    ``key_source`` (default: ``records``) supplies the distinct titles."""
     k = "_occ_key"
-    vectors = vectors_for(stored_vectors, encoder_id)
+    vectors = broadcast_if_small(vectors_for(stored_vectors, encoder_id), ("texto",))
     keyed = records.withColumn(k, clean_text(column))
-    distinct = keyed.select(k).filter(F.col(k) != "").distinct()
-    with_vec = distinct.join(broadcast_if_small(vectors.withColumnRenamed("texto", k), (k,)), k)
+    source = key_source if key_source is not None else records
+    distinct = source.select(clean_text(column).alias(k)).filter(F.col(k) != "").distinct()
+    with_vec = distinct.join(vectors.withColumnRenamed("texto", k), k)
     best = cosine_top1(with_vec, k, "vector", catalog_vectors(catalog, vectors), "ord", "vector")
     mapping = best.select(k, F.col("best_id").alias("_occ_ord"), F.col("similitud").alias("_occ_cos"))
     joined = attach_mapping(keyed, mapping, k)

@@ -69,18 +69,49 @@ def kpi_education_rate(std: DataFrame) -> DataFrame:
                    percent(n, F.count(F.lit(1))).alias("kpi4_pct_educacion_normalizada"))
 
 
-def quality_kpis(raw_records: DataFrame, std: DataFrame) -> DataFrame:
-    """All four KPIs in one row with input and output row counts."""
-    counts = side_by_side(raw_records.agg(F.count(F.lit(1)).alias("registros_entrada")),
-                          std.agg(F.count(F.lit(1)).alias("registros_salida")))
-    k2 = kpi_category_reduction(raw_records, std)
-    out = side_by_side(counts, kpi_occupation_match_rate(std), k2,
-                       kpi_municipality_rate(std), kpi_education_rate(std))
-    return out.select("registros_entrada", "registros_salida", "kpi1_n_homologados",
-                      "kpi1_pct_cuoc_homologado", "ocupaciones_unicas_antes",
-                      "ocupaciones_unicas_despues", "kpi2_pct_reduccion_categorias",
-                      "kpi3_n_validados", "kpi3_pct_municipios_validados",
-                      "kpi4_n_normalizados", "kpi4_pct_educacion_normalizada")
+def quality_kpis(raw_records: DataFrame, std: DataFrame, cutoff: float = KPI_SIMILARITY_CUTOFF,
+                 raw_col: str = "ocupacion") -> DataFrame:
+    """All four KPIs in one row with input and output row counts.
+
+    The standardized table is read in one aggregate pass and the raw records
+    in another (distinct raw titles), instead of one pass per KPI.
+    """
+    total = F.count(F.lit(1))
+    hit = F.coalesce(F.col("cuoc_imputado") & (F.col("cuoc_similitud") >= F.lit(cutoff)), F.lit(False))
+    valid = F.coalesce(F.col("divipola_metodo").isin(list(VALIDATED_METHODS)), F.lit(False))
+    classified = F.coalesce(F.col("nivel_educativo_metodo") != F.lit(UNCLASSIFIED), F.lit(False))
+    out = std.agg(total.alias("registros_salida"), F.count_if(hit).alias("kpi1_n_homologados"),
+                  F.count_distinct("cuoc_nombre_ocupacion").alias("ocupaciones_unicas_despues"),
+                  F.count_if(valid).alias("kpi3_n_validados"),
+                  F.count_if(classified).alias("kpi4_n_normalizados"))
+    raw = raw_records.agg(F.count(F.lit(1)).alias("registros_entrada"),
+                          F.count_distinct(raw_col).alias("ocupaciones_unicas_antes"))
+    both = side_by_side(raw, out)
+    n, a, d = F.col("registros_salida"), F.col("ocupaciones_unicas_antes"), F.col("ocupaciones_unicas_despues")
+    reduction = round_half_even(F.try_divide((a - d).cast("double") * F.lit(100.0), a.cast("double")), 2)
+    return both.select(
+        "registros_entrada", "registros_salida", "kpi1_n_homologados",
+        percent(F.col("kpi1_n_homologados"), n).alias("kpi1_pct_cuoc_homologado"),
+        "ocupaciones_unicas_antes", "ocupaciones_unicas_despues",
+        reduction.alias("kpi2_pct_reduccion_categorias"),
+        "kpi3_n_validados", percent(F.col("kpi3_n_validados"), n).alias("kpi3_pct_municipios_validados"),
+        "kpi4_n_normalizados", percent(F.col("kpi4_n_normalizados"), n).alias("kpi4_pct_educacion_normalizada"))
+
+
+def _median_from_counts(freq: DataFrame, col: str) -> DataFrame:
+    """Median from a table of (value, ``_n`` count), one row per value."""
+    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = freq.withColumn("_upto", F.sum("_n").over(w))
+    total = freq.agg(F.sum("_n").alias("_total"))
+    cum = cum.withColumn("_one", F.lit(1)).join(
+        F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    lo = F.floor((F.col("_total") - 1) / 2)
+    hi = F.floor(F.col("_total") / 2)
+
+    def first_at(pos):
+        return F.min(F.when(F.col("_upto") > pos, F.col(col)))
+
+    return cum.agg(((first_at(lo) + first_at(hi)) / 2).alias("mediana"))
 
 
 def exact_median(df: DataFrame, col: str) -> DataFrame:
@@ -92,30 +123,32 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
     no task ever holds all rows. NULL for an input without non-null values.
     """
     freq = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = with_total(freq.withColumn("_upto", F.sum("_n").over(w)), df.filter(F.col(col).isNotNull()))
-    lo = F.floor((F.col("_total") - 1) / 2)
-    hi = F.floor(F.col("_total") / 2)
-
-    def first_at(pos):
-        return F.min(F.when(F.col("_upto") > pos, F.col(col)))
-
-    return cum.agg(((first_at(lo) + first_at(hi)) / 2).alias("mediana"))
+    return _median_from_counts(freq, col)
 
 
 def similarity_summary(std: DataFrame) -> DataFrame:
     """Matched and unmatched counts and mean, median, min and max stored
-    cosine over all rows (4 decimals, half-even; the median interpolates)."""
-    sim = F.col("cuoc_similitud")
-    stats = std.agg(
-        F.count(F.lit(1)).alias("total_registros"),
-        F.count_if(F.coalesce(F.col("cuoc_imputado"), F.lit(False))).alias("imputados"),
-        F.count_if(~F.coalesce(F.col("cuoc_imputado"), F.lit(False))).alias("no_imputados"),
-        round_half_even(F.avg(sim), 4).alias("similitud_media"),
+    cosine over all rows (4 decimals, half-even; the median interpolates).
+
+    One pass over the table builds the frequency table of (stored cosine,
+    accepted); the stored cosine has at most 20,001 values, so every figure is
+    then computed from that small table.
+    """
+    freq = (std.groupBy("cuoc_similitud", "cuoc_imputado").agg(F.count(F.lit(1)).alias("_n"))
+            .persist())
+    sim, n = F.col("cuoc_similitud"), F.col("_n")
+    ok = F.coalesce(F.col("cuoc_imputado"), F.lit(False))
+    stats = freq.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_registros"),
+        F.coalesce(F.sum(F.when(ok, n)), F.lit(0)).cast("bigint").alias("imputados"),
+        F.coalesce(F.sum(F.when(~ok, n)), F.lit(0)).cast("bigint").alias("no_imputados"),
+        round_half_even(F.try_divide(F.sum(sim * n), F.sum(F.when(sim.isNotNull(), n))), 4)
+        .alias("similitud_media"),
         round_half_even(F.min(sim), 4).alias("similitud_min"),
         round_half_even(F.max(sim), 4).alias("similitud_max"),
     )
-    med = exact_median(std, "cuoc_similitud")
+    values = freq.filter(sim.isNotNull()).groupBy("cuoc_similitud").agg(F.sum(n).alias("_n"))
+    med = _median_from_counts(values, "cuoc_similitud")
     return side_by_side(stats, med).select(
         "total_registros", "imputados", "no_imputados", "similitud_media",
         round_half_even(F.col("mediana"), 4).alias("similitud_mediana"),

@@ -77,14 +77,14 @@ def standardize(inputs: Inputs, options: Options = Options()) -> DataFrame:
     if options.occupation_column in cols:
         out = standardize_occupation(out, build_occupation_catalog(inputs.occupation_sheet),
                                      inputs.vectors, options.occupation_column,
-                                     options.encoder_id, options.threshold)
+                                     options.encoder_id, options.threshold, key_source=recs)
     if options.municipality_column in cols:
         out = standardize_municipality(out, build_municipality_catalog(inputs.gazetteer_sheet),
                                        inputs.place_aliases, options.municipality_column,
-                                       fuzzy=options.fuzzy)
+                                       fuzzy=options.fuzzy, key_source=recs)
     if options.education_column in cols:
         out = standardize_education(out, inputs.schooling_rules, options.education_column,
-                                    fuzzy=options.fuzzy)
+                                    fuzzy=options.fuzzy, key_source=recs)
     out = apply_standard_values(out, options)
     if options.age_column in cols:
         out = out.withColumn(options.age_column, coerce_numeric(options.age_column))
