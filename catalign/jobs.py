@@ -29,7 +29,7 @@ from catalign.operators.embedding import (catalog_embedding_table as refresh_vec
                                           embed_text_column as embed_column,
                                           hashed_trigram_encoder)
 from catalign.plans import profiling, quality
-from catalign.plans.standardize import Inputs, Options, run_standardization, standardize
+from catalign.plans.standardize import Inputs, Options, run_metrics, run_standardization, standardize
 from catalign.session import job_folder
 from catalign.sinks import writers
 from catalign.sinks.workbooks import write_workbooks as write_xlsx
@@ -317,13 +317,16 @@ def write_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Standardize the records (written once, so the wall time covers the
+    matching work), then save the run's metrics row as JSON."""
     import time
     started = time.monotonic()
-    std = standardized_table(spark, base)
-    metrics = quality.quality_kpis(null_tokens(_t(spark, base, RECORDS)), std)
-    row = metrics.select(F.lit(writers.run_stamp()).alias("fecha_ejecucion"), "*")
-    row = row.withColumn("t_total_seg", F.lit(float(time.monotonic() - started)))
-    return writers.write_run_metrics(row, job_folder(spark, "write_run_metrics")).select(*row.columns)
+    folder = job_folder(spark, "write_run_metrics")
+    stamp = writers.run_stamp()
+    written = writers.write_parquet(standardized_table(spark, base), folder, "estandarizado", stamp=stamp)
+    table = spark.read.parquet(written.first()["ruta"])
+    metrics = run_metrics(_t(spark, base, RECORDS), table, stamp, time.monotonic() - started)
+    return writers.write_run_metrics(metrics, folder)
 
 
 # --- quality KPIs and summaries ---------------------------------------------------------

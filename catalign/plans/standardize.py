@@ -96,8 +96,13 @@ def run_metrics(raw_records: DataFrame, std: DataFrame, stamp: str, seconds: flo
     """One row of run metrics: stamp, row counts, distinct occupations before
     and after, the four KPIs and the wall time."""
     kpis = quality.quality_kpis(missing_tokens_to_null(raw_records), std)
-    return kpis.select(F.lit(stamp).alias("fecha_ejecucion"), "*",
-                       F.lit(float(seconds)).alias("t_total_seg"))
+    return kpis.select(
+        F.lit(stamp).alias("fecha_ejecucion"), "registros_entrada", "registros_salida",
+        "ocupaciones_unicas_antes", "ocupaciones_unicas_despues",
+        "kpi1_n_homologados", "kpi1_pct_cuoc_homologado", "kpi2_pct_reduccion_categorias",
+        "kpi3_n_validados", "kpi3_pct_municipios_validados",
+        "kpi4_n_normalizados", "kpi4_pct_educacion_normalizada",
+        F.lit(float(seconds)).alias("t_total_seg"))
 
 
 def run_standardization(spark: SparkSession, inputs: Inputs, out_base: str,
