@@ -2,8 +2,10 @@
 
 Distinct keys stay distributed across tasks; the candidate names (a catalog,
 bounded and size-checked) are shipped once per executor as a broadcast
-variable. Each task scores its keys against every candidate and emits only the
-best one per key, so no pair table is ever materialized.
+variable and indexed once per Python worker. Each task searches its keys
+against the index, which scores only candidates whose character-count bound
+can still win, and emits the best one per key, so no pair table is ever
+materialized.
 """
 
 from __future__ import annotations
@@ -14,10 +16,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalign.operators.fuzzy import best_candidate
+from catalign.operators.fuzzy import CandidateIndex
 
 MAX_CANDIDATES_CONF = "catalign.fuzzy.maxCandidates"
 DEFAULT_MAX_CANDIDATES = 200_000
+# Tasks for the scoring stage. Distinct keys are few bytes but costly to
+# score, so adaptive execution would merge them into one task by size; an
+# explicit count keeps the work spread over the cluster.
+PARTITIONS_CONF = "catalign.fuzzy.partitions"
+
+# Candidate index built in this Python worker for the broadcast list it came
+# from; workers are reused across tasks, so an executor indexes a list once.
+_INDEX: list = []
+
+
+def _index_for(bc) -> tuple[CandidateIndex, list[int]]:
+    names, orders = bc.value
+    if not _INDEX or _INDEX[0] is not names:
+        _INDEX[:] = [names, CandidateIndex(names)]
+    return _INDEX[1], orders
 
 
 def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, order: str,
@@ -43,11 +60,13 @@ def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, orde
     threshold = float(threshold)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cand_names, cand_orders = bc.value
+        index, cand_orders = _index_for(bc)
         for pdf in batches:
             out_k, out_o, out_s = [], [], []
             for k in pdf[key]:
-                i, s = best_candidate(k, cand_names)
+                if not isinstance(k, str):
+                    continue
+                i, s = index.best(k, threshold)
                 if i >= 0 and s >= threshold:
                     out_k.append(k)
                     out_o.append(cand_orders[i])
@@ -57,4 +76,5 @@ def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, orde
                                 "score": pd.Series(out_s, dtype="float64")})
 
     schema = f"`{key}` string, `{order}` bigint, score double"
-    return keys.select(key).mapInPandas(score, schema)
+    parts = int(spark.conf.get(PARTITIONS_CONF, "0")) or 2 * spark.sparkContext.defaultParallelism
+    return keys.select(key).repartition(parts, key).mapInPandas(score, schema)
