@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 MAX_CATALOG_BYTES_CONF = "catalign.cosine.maxCatalogBytes"
 DEFAULT_MAX_CATALOG_BYTES = 2 * 1024 ** 3
 TILE_CELLS = 4_000_000  # scores held at once per task (float64): about 32 MB
+# Tasks for the search stage. Query vectors are small next to the work they
+# cause (one catalog pass each), so the count is set explicitly rather than
+# left to adaptive execution, which would merge them by size.
+PARTITIONS_CONF = "catalign.cosine.partitions"
 
 
 def _catalog_matrix(catalog: DataFrame, id_col: str, vec_col: str, order_col: str):
@@ -84,4 +88,7 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
             yield pd.DataFrame({query_key: keys, "best_id": ids_out, "similitud": best_sc})
 
     schema = f"`{query_key}` {key_type}, best_id bigint, similitud double"
-    return queries.select(query_key, query_vec).mapInPandas(search, schema)
+    spark = queries.sparkSession
+    parts = int(spark.conf.get(PARTITIONS_CONF, "0")) or 2 * spark.sparkContext.defaultParallelism
+    return (queries.select(query_key, query_vec).repartition(parts, query_key)
+            .mapInPandas(search, schema))
