@@ -10,12 +10,15 @@ materialized.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalign.operators.blocks import bounded_blocks
 from catalign.operators.fuzzy import CandidateIndex
 
 MAX_CANDIDATES_CONF = "catalign.fuzzy.maxCandidates"
@@ -25,16 +28,21 @@ DEFAULT_MAX_CANDIDATES = 200_000
 # explicit count keeps the work spread over the cluster.
 PARTITIONS_CONF = "catalign.fuzzy.partitions"
 
-# Candidate index built in this Python worker for the broadcast list it came
-# from; workers are reused across tasks, so an executor indexes a list once.
-_INDEX: list = []
+# Candidate indexes built in this Python worker, by the broadcast list they
+# came from; workers are reused across tasks, so an executor indexes a list
+# once. A few are kept because blocked searches alternate between lists.
+_INDEXES: dict[int, tuple[list, CandidateIndex]] = {}
+_KEEP_INDEXES = 4
 
 
 def _index_for(bc) -> tuple[CandidateIndex, list[int]]:
     names, orders = bc.value
-    if not _INDEX or _INDEX[0] is not names:
-        _INDEX[:] = [names, CandidateIndex(names)]
-    return _INDEX[1], orders
+    hit = _INDEXES.get(id(names))
+    if hit is None or hit[0] is not names:
+        if len(_INDEXES) >= _KEEP_INDEXES:
+            _INDEXES.clear()
+        hit = _INDEXES[id(names)] = (names, CandidateIndex(names))
+    return hit[1], orders
 
 
 def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, order: str,
@@ -44,21 +52,39 @@ def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, orde
     it when the score reaches ``threshold``.
 
     Returns ``key, <order>, score`` for accepted keys only.
+
+    A candidate list longer than ``catalign.fuzzy.maxCandidates`` is split into
+    hash blocks within that bound (``bounded_blocks``); each block is
+    broadcast and searched in turn, and the per-block winners are merged by a
+    grouped ``max_by`` (best score, then lowest ``order``), which gives the
+    same answer as one search.
     """
     spark = keys.sparkSession
     limit = int(spark.conf.get(MAX_CANDIDATES_CONF, str(DEFAULT_MAX_CANDIDATES)))
+    parts = int(spark.conf.get(PARTITIONS_CONF, "0")) or 2 * spark.sparkContext.defaultParallelism
     # first row per distinct name keeps "first candidate wins" semantics
     firsts = (candidates.filter(F.col(name).isNotNull())
               .groupBy(name).agg(F.min(order).alias(order)))
-    n = firsts.count()
-    if n > limit:
-        raise ValueError(f"{n} fuzzy candidates exceed {MAX_CANDIDATES_CONF}={limit}")
-    rows = firsts.orderBy(order).collect()
-    names = [r[name] for r in rows]
-    orders = [int(r[order]) for r in rows]
-    bc = spark.sparkContext.broadcast((names, orders))
+    blocks = bounded_blocks(firsts, name, limit)
+    spread = keys.select(key).repartition(parts, key)
+    if len(blocks) > 1:
+        spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
     threshold = float(threshold)
+    schema = f"`{key}` string, `{order}` bigint, score double"
+    found = []
+    for cond in blocks:
+        rows = firsts.filter(cond).orderBy(order).collect()
+        bc = spark.sparkContext.broadcast(([r[name] for r in rows], [int(r[order]) for r in rows]))
+        found.append(spread.mapInPandas(_scorer(bc, key, order, threshold), schema))
+    if len(found) == 1:
+        return found[0]
+    merged = functools.reduce(DataFrame.unionByName, found)
+    best = F.max_by(F.struct(F.col(order), F.col("score")), F.struct(F.col("score"), -F.col(order)))
+    return (merged.groupBy(key).agg(best.alias("_b"))
+            .select(key, F.col(f"_b.{order}").alias(order), F.col("_b.score").alias("score")))
+
 
+def _scorer(bc, key: str, order: str, threshold: float):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, cand_orders = _index_for(bc)
         for pdf in batches:
@@ -74,7 +100,4 @@ def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, orde
             yield pd.DataFrame({key: pd.Series(out_k, dtype=object),
                                 order: pd.Series(out_o, dtype="int64"),
                                 "score": pd.Series(out_s, dtype="float64")})
-
-    schema = f"`{key}` string, `{order}` bigint, score double"
-    parts = int(spark.conf.get(PARTITIONS_CONF, "0")) or 2 * spark.sparkContext.defaultParallelism
-    return keys.select(key).repartition(parts, key).mapInPandas(score, schema)
+    return score

@@ -1,7 +1,8 @@
 """Exact cosine top-1 search of query vectors against a catalog of vectors.
 
-The catalog (bounded: one vector per catalog title) is size-checked, collected
-once and shipped to executors as a broadcast matrix. Query vectors stay
+The catalog (one vector per catalog title) is size-checked, collected once and
+shipped to executors as a broadcast matrix; a catalog over the bound is
+searched in bounded blocks whose winners are merged. Query vectors stay
 distributed; each task multiplies tiles of its queries by the catalog matrix
 with NumPy and keeps only the best catalog row per query, so neither the
 query x catalog score matrix nor any pair table is materialized beyond one
@@ -11,15 +12,19 @@ vector has cosine 0 with everything.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalign.operators.blocks import bounded_blocks
+
 MAX_CATALOG_BYTES_CONF = "catalign.cosine.maxCatalogBytes"
-DEFAULT_MAX_CATALOG_BYTES = 2 * 1024 ** 3
+DEFAULT_MAX_CATALOG_BYTES = 512 * 1024 ** 2
 TILE_CELLS = 4_000_000  # scores held at once per task (float64): about 32 MB
 # Tasks for the search stage. Query vectors are small next to the work they
 # cause (one catalog pass each), so the count is set explicitly rather than
@@ -27,44 +32,27 @@ TILE_CELLS = 4_000_000  # scores held at once per task (float64): about 32 MB
 PARTITIONS_CONF = "catalign.cosine.partitions"
 
 
-def _catalog_matrix(catalog: DataFrame, id_col: str, vec_col: str, order_col: str):
-    spark = catalog.sparkSession
-    limit = int(spark.conf.get(MAX_CATALOG_BYTES_CONF, str(DEFAULT_MAX_CATALOG_BYTES)))
-    stats = catalog.agg(F.count(F.lit(1)).alias("n"),
-                        F.coalesce(F.max(F.size(vec_col)), F.lit(0)).alias("d")).collect()[0]
-    n, d = int(stats["n"]), int(stats["d"])
-    if n * max(d, 1) * 8 > limit:
-        raise ValueError(f"catalog of {n} x {d} vectors exceeds {MAX_CATALOG_BYTES_CONF}={limit}")
-    rows = catalog.select(id_col, vec_col, order_col).orderBy(order_col, id_col).collect()
+def _catalog_matrix(rows, id_col: str, vec_col: str, d: int):
     ids = np.array([r[id_col] for r in rows], dtype=np.int64)
+    orders = np.array([r["_order"] for r in rows], dtype=np.int64)
     mat = np.zeros((len(rows), d), dtype=np.float64)
     for i, r in enumerate(rows):
         v = r[vec_col]
         if v is not None:
-            mat[i, :len(v)] = np.asarray(v, dtype=np.float64)
+            mat[i, :len(v)] = np.asarray(v, dtype=np.float64)[:d]
     norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
-    return ids, mat, norms
+    return ids, orders, mat, norms
 
 
-def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
-                catalog: DataFrame, catalog_id: str, catalog_vec: str,
-                catalog_order: str | None = None) -> DataFrame:
-    """For each query row: ``<query_key>, best_id, similitud`` with the catalog
-    row of highest cosine (dot product over the product of norms), ties to the
-    lowest ``catalog_order`` (default: the id). An empty catalog gives NULLs."""
-    order = catalog_order or catalog_id
-    ids, mat, norms = _catalog_matrix(catalog, catalog_id, catalog_vec, order)
-    bc = queries.sparkSession.sparkContext.broadcast((ids, mat, norms))
-    key_type = queries.schema[query_key].dataType.simpleString()
-
+def _searcher(bc, query_key: str, query_vec: str):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cat_ids, cat, cat_norms = bc.value
+        cat_ids, cat_orders, cat, cat_norms = bc.value
         m, d = cat.shape
         tile = max(1, TILE_CELLS // max(m, 1))
         for pdf in batches:
             keys = pdf[query_key].to_numpy()
             vecs = pdf[query_vec].to_numpy()
-            best_id = np.full(len(pdf), -1, dtype=np.int64)
+            best = np.full(len(pdf), -1, dtype=np.int64)
             best_sc = np.full(len(pdf), np.nan, dtype=np.float64)
             for start in range(0, len(pdf), tile):
                 part = vecs[start:start + tile]
@@ -81,14 +69,57 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
                 with np.errstate(divide="ignore", invalid="ignore"):
                     cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
                 arg = np.argmax(cos, axis=1)
-                best_id[start:start + len(part)] = cat_ids[arg]
+                best[start:start + len(part)] = arg
                 best_sc[start:start + len(part)] = cos[np.arange(len(part)), arg]
-            ids_out = pd.Series(best_id, dtype="Int64")
-            ids_out[best_id < 0] = pd.NA
-            yield pd.DataFrame({query_key: keys, "best_id": ids_out, "similitud": best_sc})
+            hit = best >= 0
+            ids_out = pd.Series(np.where(hit, cat_ids[np.maximum(best, 0)] if m else 0, 0), dtype="Int64")
+            ord_out = pd.Series(np.where(hit, cat_orders[np.maximum(best, 0)] if m else 0, 0), dtype="Int64")
+            ids_out[~hit] = pd.NA
+            ord_out[~hit] = pd.NA
+            yield pd.DataFrame({query_key: keys, "best_id": ids_out, "_best_order": ord_out,
+                                "similitud": best_sc})
+    return search
 
-    schema = f"`{query_key}` {key_type}, best_id bigint, similitud double"
+
+def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
+                catalog: DataFrame, catalog_id: str, catalog_vec: str,
+                catalog_order: str | None = None) -> DataFrame:
+    """For each query row: ``<query_key>, best_id, similitud`` with the catalog
+    row of highest cosine (dot product over the product of norms), ties to the
+    lowest ``catalog_order`` (default: the id). An empty catalog gives NULLs.
+
+    A catalog matrix over ``catalign.cosine.maxCatalogBytes`` is split into
+    hash blocks within that bound (``bounded_blocks``); each block is
+    broadcast and searched in turn and the per-block winners are merged by a
+    grouped ``max_by`` (highest cosine, then lowest order), the same answer as
+    one search.
+    """
     spark = queries.sparkSession
+    order = catalog_order or catalog_id
+    limit = int(spark.conf.get(MAX_CATALOG_BYTES_CONF, str(DEFAULT_MAX_CATALOG_BYTES)))
     parts = int(spark.conf.get(PARTITIONS_CONF, "0")) or 2 * spark.sparkContext.defaultParallelism
-    return (queries.select(query_key, query_vec).repartition(parts, query_key)
-            .mapInPandas(search, schema))
+    cat = catalog.select(F.col(catalog_id), F.col(catalog_vec), F.col(order).alias("_order"))
+    stats = cat.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.max(F.size(catalog_vec)), F.lit(0)).alias("d")).collect()[0]
+    n, d = int(stats["n"]), int(stats["d"])
+    blocks = bounded_blocks(cat, catalog_id, limit // (max(d, 1) * 8), total=n)
+    key_type = queries.schema[query_key].dataType.simpleString()
+    spread = queries.select(query_key, query_vec).repartition(parts, query_key)
+    if len(blocks) > 1:
+        spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+    schema = f"`{query_key}` {key_type}, best_id bigint, _best_order bigint, similitud double"
+    found = []
+    for cond in blocks:
+        rows = cat.filter(cond).orderBy("_order", catalog_id).collect()
+        bc = spark.sparkContext.broadcast(_catalog_matrix(rows, catalog_id, catalog_vec, d))
+        found.append(spread.mapInPandas(_searcher(bc, query_key, query_vec), schema))
+    if len(found) == 1:
+        return found[0].drop("_best_order")
+    merged = functools.reduce(DataFrame.unionByName, found).filter(F.col("best_id").isNotNull())
+    best = F.max_by(F.struct("best_id", "similitud"),
+                    F.struct(F.col("similitud"), -F.col("_best_order")))
+    won = merged.groupBy(query_key).agg(best.alias("_b")).select(
+        query_key, F.col("_b.best_id").alias("best_id"), F.col("_b.similitud").alias("similitud"))
+    # queries with an empty catalog keep their row, with NULLs
+    return (spread.select(query_key).join(won, query_key, "left")
+            .select(query_key, "best_id", "similitud"))

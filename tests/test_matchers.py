@@ -197,3 +197,53 @@ def test_occupation_matching(spark):
     for r in out[3:]:
         assert r.cuoc_similitud == 0.0 and not r.cuoc_imputado and r.cuoc_codigo_denominacion is None
     assert len(out) == 6
+
+
+def test_cosine_blocked_search_equals_brute_force(spark):
+    rng = np.random.default_rng(11)
+    c = rng.normal(size=(60, 8))
+    c[5] = c[3]
+    c[40] = c[3]
+    q = rng.normal(size=(120, 8))
+    q[0] = 0
+    q[1] = 2 * c[3]
+    cat = spark.createDataFrame([(i, c[i].tolist()) for i in range(len(c))], "id long, v array<double>")
+    qq = spark.createDataFrame([(i, q[i].tolist()) for i in range(len(q))], "qid long, v array<double>")
+    spark.conf.set("catalign.cosine.maxCatalogBytes", str(8 * 8 * 12))
+    try:
+        got = {r.qid: (r.best_id, r.similitud) for r in cosine_top1(qq, "qid", "v", cat, "id", "v").collect()}
+    finally:
+        spark.conf.unset("catalign.cosine.maxCatalogBytes")
+    assert len(got) == len(q)
+    for i, (j, s) in enumerate(brute_top1(q, c)):
+        assert got[i][0] == j and abs(got[i][1] - s) < 1e-9
+    assert got[1][0] == 3
+
+
+def test_fuzzy_blocked_search_equals_one_search(spark):
+    from catalign.operators.fuzzy import best_candidate
+    from catalign.operators.fuzzy_join import fuzzy_best
+    # invented place names
+    names = ["SANTA MARTA", "SANTA MARTA", "SAN MARTIN", "SANTIAGO DE CALI", "CALI", "LA UNION",
+             "LA UNION", "PUERTO BOYACA", "SANTA ROSA", "SANTA ROSALIA", "EL PENOL", "MEDELLIN"]
+    keys = ["SANTA MARTHA", "SAN MARTN", "CALLI", "LA UNIO", "PUERTO BOYACA BOYACA", "ZZZ",
+            "SANTA ROS", "MEDELIN", "EL PENOL PENOL", "SANTIAGO  DE  CALI"]
+    cands = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "ord long, nombre string")
+    kdf = spark.createDataFrame([(k,) for k in keys], "k string")
+    first = {}
+    for i, n in enumerate(names):
+        first.setdefault(n, i + 1)
+    distinct = sorted(first, key=first.get)
+    expected = set()
+    for k in keys:
+        i, s = best_candidate(k, distinct)
+        if i >= 0 and s >= 75:
+            expected.add((k, first[distinct[i]], round(s, 9)))
+    spark.conf.set("catalign.fuzzy.maxCandidates", "3")
+    try:
+        got = {(r.k, r.ord, round(r.score, 9)) for r in fuzzy_best(kdf, "k", cands, "nombre", "ord", 75).collect()}
+    finally:
+        spark.conf.unset("catalign.fuzzy.maxCandidates")
+    assert got == expected
+    whole = {(r.k, r.ord, round(r.score, 9)) for r in fuzzy_best(kdf, "k", cands, "nombre", "ord", 75).collect()}
+    assert whole == expected
