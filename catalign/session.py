@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,8 +43,9 @@ def build_session(master: str = "local[*]", app_name: str = "catalign",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when none is set: lineage is cut only in shared storage, never in a
-    machine-local folder.
+    Where none is set, a single-machine session gets a new temporary folder and
+    a cluster session an error: on a cluster, lineage is cut only in shared
+    storage.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
@@ -51,7 +54,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        spark.sparkContext.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='catalign-')}")
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
