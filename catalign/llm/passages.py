@@ -90,7 +90,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.record_batch([np.full(len(at), doc), h[at], at.astype(np.int32)], ["doc_id", "hash", "at"])
 
     def shared(found: DataFrame, key: str) -> DataFrame:
-        return found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        """Written, so that the join that follows can split the rows of a very common key."""
+        ends = found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        return write_and_reread(ends.where("first < last").select(key, "first"), f"shared-{key}")
 
     low = write_and_reread(docs.mapInArrow(representatives, "doc_id long, low long"), "window-representatives")
     hits = low.join(shared(low, "low"), "low").groupBy("doc_id").agg(F.collect_list("low").alias("low"))
