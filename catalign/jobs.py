@@ -30,7 +30,7 @@ from catalign.operators.embedding import (catalog_embedding_table as refresh_vec
                                           hashed_trigram_encoder)
 from catalign.plans import profiling, quality
 from catalign.plans.standardize import Inputs, Options, run_metrics, run_standardization, standardize
-from catalign.session import job_folder
+from catalign.session import job_folder, scratch_path
 from catalign.sinks import writers
 from catalign.sinks.workbooks import write_workbooks as write_xlsx
 from catalign.sources import catalogs
@@ -63,6 +63,13 @@ def clean_text(spark: SparkSession, base: str) -> DataFrame:
     return r.select("ID", "ocupacion", fold_title("ocupacion").alias("limpio"))
 
 
+def written_table(spark: SparkSession, base: str) -> DataFrame:
+    """The standardized table, written once and read back, for jobs that read it more than once."""
+    path = scratch_path(spark, "standardized")
+    standardized_table(spark, base).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upper_match_key(spark: SparkSession, base: str) -> DataFrame:
     r = _t(spark, base, RECORDS)
     return r.select("ID", "municipio", fold_upper("municipio").alias("clave"))
@@ -173,7 +180,7 @@ def standardize_municipality_no_fuzzy(spark: SparkSession, base: str) -> DataFra
 
 
 def method_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return quality.method_distribution(standardized_table(spark, base))
+    return quality.method_distribution(written_table(spark, base))
 
 
 # --- education ------------------------------------------------------------------------
@@ -312,7 +319,7 @@ def write_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return writers.write_quality_report(standardized_table(spark, base),
+    return writers.write_quality_report(written_table(spark, base),
                                         job_folder(spark, "write_quality_report"), stamp=writers.run_stamp())
 
 
@@ -374,7 +381,7 @@ def top_occupations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_occupations_share(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.top_occupations_share(standardized_table(spark, base))
+    return profiling.top_occupations_share(written_table(spark, base))
 
 
 def top_municipality_occupation(spark: SparkSession, base: str) -> DataFrame:
@@ -382,7 +389,7 @@ def top_municipality_occupation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_n_semi_join(spark: SparkSession, base: str) -> DataFrame:
-    rows = profiling.top_n_semi_join(standardized_table(spark, base))
+    rows = profiling.top_n_semi_join(written_table(spark, base))
     return rows.select("ID", "divipola_nombre_municipio", "nivel_escolaridad")
 
 
@@ -395,7 +402,7 @@ def area_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.dataset_overview(standardized_table(spark, base))
+    return profiling.dataset_overview(written_table(spark, base))
 
 
 def official_levels(spark: SparkSession, base: str) -> list[str]:
@@ -411,12 +418,12 @@ def education_by_age(spark: SparkSession, base: str) -> DataFrame:
 
 
 def education_by_municipality(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_by_top(standardized_table(spark, base), profiling.MUN,
+    return profiling.education_by_top(written_table(spark, base), profiling.MUN,
                                       official_levels(spark, base))
 
 
 def education_by_occupation(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_by_top(standardized_table(spark, base), profiling.OCC,
+    return profiling.education_by_top(written_table(spark, base), profiling.OCC,
                                       official_levels(spark, base))
 
 

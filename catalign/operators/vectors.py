@@ -32,6 +32,12 @@ TILE_CELLS = 4_000_000  # scores held at once per task (float64): about 32 MB
 PARTITIONS_CONF = "catalign.cosine.partitions"
 
 
+def _checked(vector, width: int) -> np.ndarray:
+    if len(vector) != width:
+        raise ValueError(f"a vector has {len(vector)} components, the catalog's have {width}")
+    return np.asarray(vector, dtype=np.float64)
+
+
 def _catalog_matrix(rows, id_col: str, vec_col: str, d: int):
     ids = np.array([r[id_col] for r in rows], dtype=np.int64)
     orders = np.array([r["_order"] for r in rows], dtype=np.int64)
@@ -39,7 +45,7 @@ def _catalog_matrix(rows, id_col: str, vec_col: str, d: int):
     for i, r in enumerate(rows):
         v = r[vec_col]
         if v is not None:
-            mat[i, :len(v)] = np.asarray(v, dtype=np.float64)[:d]
+            mat[i] = _checked(v, d)
     norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
     return ids, orders, mat, norms
 
@@ -58,9 +64,8 @@ def _searcher(bc, query_key: str, query_vec: str):
                 part = vecs[start:start + tile]
                 q = np.zeros((len(part), d), dtype=np.float64)
                 for i, v in enumerate(part):
-                    if v is not None and len(v):
-                        arr = np.asarray(v, dtype=np.float64)[:d]
-                        q[i, :len(arr)] = arr
+                    if m and v is not None and len(v):
+                        q[i] = _checked(v, d)
                 if m == 0:
                     continue
                 qn = np.sqrt(np.einsum("ij,ij->i", q, q))
@@ -76,7 +81,7 @@ def _searcher(bc, query_key: str, query_vec: str):
             ord_out = pd.Series(np.where(hit, cat_orders[np.maximum(best, 0)] if m else 0, 0), dtype="Int64")
             ids_out[~hit] = pd.NA
             ord_out[~hit] = pd.NA
-            yield pd.DataFrame({query_key: keys, "best_id": ids_out, "_best_order": ord_out,
+            yield pd.DataFrame({query_key: keys, "_vector": pdf[query_vec], "best_id": ids_out, "_best_order": ord_out,
                                 "similitud": best_sc})
     return search
 
@@ -86,7 +91,8 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
                 catalog_order: str | None = None) -> DataFrame:
     """For each query row: ``<query_key>, best_id, similitud`` with the catalog
     row of highest cosine (dot product over the product of norms), ties to the
-    lowest ``catalog_order`` (default: the id). An empty catalog gives NULLs.
+    lowest ``catalog_order`` (default: the id). An empty catalog gives NULLs; a
+    query vector as wide as no catalog vector fails the job.
 
     A catalog matrix over ``catalign.cosine.maxCatalogBytes`` is split into
     hash blocks within that bound (``bounded_blocks``); each block is
@@ -107,19 +113,20 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
     spread = queries.select(query_key, query_vec).repartition(parts, query_key)
     if len(blocks) > 1:
         spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
-    schema = f"`{query_key}` {key_type}, best_id bigint, _best_order bigint, similitud double"
+    vec_type = queries.schema[query_vec].dataType.simpleString()
+    schema = f"`{query_key}` {key_type}, _vector {vec_type}, best_id bigint, _best_order bigint, similitud double"
     found = []
     for cond in blocks:
         rows = cat.filter(cond).orderBy("_order", catalog_id).collect()
         bc = spark.sparkContext.broadcast(_catalog_matrix(rows, catalog_id, catalog_vec, d))
         found.append(spread.mapInPandas(_searcher(bc, query_key, query_vec), schema))
     if len(found) == 1:
-        return found[0].drop("_best_order")
+        return found[0].drop("_best_order", "_vector")
     merged = functools.reduce(DataFrame.unionByName, found).filter(F.col("best_id").isNotNull())
     best = F.max_by(F.struct("best_id", "similitud"),
                     F.struct(F.col("similitud"), -F.col("_best_order")))
-    won = merged.groupBy(query_key).agg(best.alias("_b")).select(
-        query_key, F.col("_b.best_id").alias("best_id"), F.col("_b.similitud").alias("similitud"))
-    # queries with an empty catalog keep their row, with NULLs
-    return (spread.select(query_key).join(won, query_key, "left")
-            .select(query_key, "best_id", "similitud"))
+    won = merged.groupBy(query_key, "_vector").agg(best.alias("_b")).select(
+        F.col(query_key).alias("_key"), "_vector", F.col("_b.best_id").alias("best_id"), F.col("_b.similitud").alias("similitud"))
+    # every query row keeps its own answer, also where rows share a key
+    same = F.col(query_key).eqNullSafe(F.col("_key")) & F.col(query_vec).eqNullSafe(F.col("_vector"))
+    return spread.join(won, same, "left").select(query_key, "best_id", "similitud")

@@ -74,8 +74,15 @@ def quality_kpis(raw_records: DataFrame, std: DataFrame, cutoff: float = KPI_SIM
     """All four KPIs in one row with input and output row counts.
 
     The standardized table is read in one aggregate pass and the raw records
-    in another (distinct raw titles), instead of one pass per KPI.
+    in another (distinct raw titles), instead of one pass per KPI. The KPIs of a
+    column that was not standardized are NULL.
     """
+    absent = {"cuoc_imputado": "boolean", "cuoc_similitud": "double", "cuoc_nombre_ocupacion": "string",
+              "divipola_metodo": "string", "nivel_educativo_metodo": "string"}
+    ran = {c: c in std.columns for c in absent}
+    std = std.withColumns({c: F.lit(None).cast(t) for c, t in absent.items() if not ran[c]})
+    if raw_col not in raw_records.columns:
+        raw_records = raw_records.withColumn(raw_col, F.lit(None).cast("string"))
     total = F.count(F.lit(1))
     hit = F.coalesce(F.col("cuoc_imputado") & (F.col("cuoc_similitud") >= F.lit(cutoff)), F.lit(False))
     valid = F.coalesce(F.col("divipola_metodo").isin(list(VALIDATED_METHODS)), F.lit(False))
@@ -89,13 +96,17 @@ def quality_kpis(raw_records: DataFrame, std: DataFrame, cutoff: float = KPI_SIM
     both = side_by_side(raw, out)
     n, a, d = F.col("registros_salida"), F.col("ocupaciones_unicas_antes"), F.col("ocupaciones_unicas_despues")
     reduction = round_half_even(F.try_divide((a - d).cast("double") * F.lit(100.0), a.cast("double")), 2)
-    return both.select(
+    needs = {"kpi1": "cuoc_imputado", "kpi2": "cuoc_imputado", "ocup": "cuoc_imputado",
+             "kpi3": "divipola_metodo", "kpi4": "nivel_educativo_metodo"}
+    out = both.select(
         "registros_entrada", "registros_salida", "kpi1_n_homologados",
         percent(F.col("kpi1_n_homologados"), n).alias("kpi1_pct_cuoc_homologado"),
         "ocupaciones_unicas_antes", "ocupaciones_unicas_despues",
         reduction.alias("kpi2_pct_reduccion_categorias"),
         "kpi3_n_validados", percent(F.col("kpi3_n_validados"), n).alias("kpi3_pct_municipios_validados"),
         "kpi4_n_normalizados", percent(F.col("kpi4_n_normalizados"), n).alias("kpi4_pct_educacion_normalizada"))
+    return out.select(*(F.col(c) if ran.get(needs.get(c[:4]), True) else F.lit(None).cast(t).alias(c)
+                        for c, t in out.dtypes))
 
 
 def _median_from_counts(freq: DataFrame, col: str) -> DataFrame:

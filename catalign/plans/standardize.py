@@ -48,6 +48,8 @@ class Options:
     threshold: float = THRESHOLD
     encoder_id: str = DEFAULT_ENCODER
     fuzzy: bool = True
+    municipality_threshold: float = 80.0
+    education_threshold: float = 75.0
     keep_raw: bool = False
 
 
@@ -81,10 +83,12 @@ def standardize(inputs: Inputs, options: Options = Options()) -> DataFrame:
     if options.municipality_column in cols:
         out = standardize_municipality(out, build_municipality_catalog(inputs.gazetteer_sheet),
                                        inputs.place_aliases, options.municipality_column,
-                                       fuzzy=options.fuzzy, key_source=recs)
+                                       fuzzy=options.fuzzy, threshold=options.municipality_threshold,
+                                       key_source=recs)
     if options.education_column in cols:
         out = standardize_education(out, inputs.schooling_rules, options.education_column,
-                                    fuzzy=options.fuzzy, key_source=recs)
+                                    fuzzy=options.fuzzy, threshold=options.education_threshold,
+                                    key_source=recs)
     out = apply_standard_values(out, options)
     if options.age_column in cols:
         out = out.withColumn(options.age_column, coerce_numeric(options.age_column))
@@ -92,10 +96,11 @@ def standardize(inputs: Inputs, options: Options = Options()) -> DataFrame:
     return out
 
 
-def run_metrics(raw_records: DataFrame, std: DataFrame, stamp: str, seconds: float) -> DataFrame:
+def run_metrics(raw_records: DataFrame, std: DataFrame, stamp: str, seconds: float,
+                occupation_column: str = "ocupacion") -> DataFrame:
     """One row of run metrics: stamp, row counts, distinct occupations before
     and after, the four KPIs and the wall time."""
-    kpis = quality.quality_kpis(missing_tokens_to_null(raw_records), std)
+    kpis = quality.quality_kpis(missing_tokens_to_null(raw_records), std, raw_col=occupation_column)
     return kpis.select(
         F.lit(stamp).alias("fecha_ejecucion"), "registros_entrada", "registros_salida",
         "ocupaciones_unicas_antes", "ocupaciones_unicas_despues",
@@ -123,6 +128,7 @@ def run_standardization(spark: SparkSession, inputs: Inputs, out_base: str,
     writers.write_analysis_snapshot(table, out_base, stamp=stamp, fmt=fmt)
     writers.publish_current(table, out_base, fmt=fmt)
     writers.write_quality_report(table, out_base, stamp=stamp)
-    metrics = run_metrics(inputs.records, table, stamp, time.monotonic() - started)
+    metrics = run_metrics(inputs.records, table, stamp, time.monotonic() - started,
+                          options.occupation_column)
     writers.write_run_metrics(metrics, out_base)
     return table

@@ -9,13 +9,15 @@ run. Each writer returns a small DataFrame describing what it wrote.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catalign.plans import quality
+from catalign.sources.filesystem import point_to
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 BOM = "﻿"
@@ -46,10 +48,14 @@ def analysis_projection(df: DataFrame, columns: Sequence[str] = ANALYSIS_COLUMNS
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return ``ruta, registros``."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    spark = df.sparkSession
-    n = spark.read.format(fmt).load(path).count()
-    return spark.createDataFrame([(path, int(n))], "ruta string, registros bigint")
+    return _counted(df, path, lambda counted: counted.write.mode("overwrite").format(fmt).save(path))
+
+
+def _counted(df: DataFrame, path: str, write: Callable[[DataFrame], None]) -> DataFrame:
+    """Write ``df`` and return ``ruta, registros``, with the rows counted as they are written."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return df.sparkSession.createDataFrame([(path, int(seen.get["n"]))], "ruta string, registros bigint")
 
 
 def write_audit_snapshot(df: DataFrame, base: str, name: str = "resultados_completos",
@@ -66,13 +72,18 @@ def write_analysis_snapshot(df: DataFrame, base: str, name: str = "resultados_an
 
 def publish_current(df: DataFrame, base: str, name: str = "resultados_finales",
                     fmt: str = "parquet") -> DataFrame:
-    """Replace the published analysis table at the fixed path ``<base>/<name>``.
+    """Replace the published analysis table in the fixed folder ``<base>/<name>``.
 
-    Spark's overwrite replaces the previous run's files; the dataset counts as
-    complete only once ``_SUCCESS`` is committed, and ``read_latest`` falls back
-    to the newest finished snapshot while it is absent.
+    Each call writes a new version there and then switches a small pointer file
+    to it in one step, so a reader that follows the pointer, as ``read_latest``
+    does, sees either the old or the new table. Returns the new version's path.
+    Older versions stay, for readers that still have them open.
     """
-    return write_dataset(analysis_projection(df), target_path(base, name, None), fmt)
+    folder = target_path(base, name, None)
+    version = f"version_{uuid.uuid4().hex}"
+    written = write_dataset(analysis_projection(df), f"{folder}/{version}", fmt)
+    point_to(df.sparkSession, folder, version)
+    return written
 
 
 def write_csv(df: DataFrame, base: str, name: str, stamp: str | None = None) -> DataFrame:
@@ -86,14 +97,12 @@ def write_csv(df: DataFrame, base: str, name: str, stamp: str | None = None) ->
     cols = df.columns
     out = df.select(*[F.col(f"`{c}`").cast("string").alias(BOM + c if i == 0 else c)
                       for i, c in enumerate(cols)])
-    (out.write.mode("overwrite").option("header", True).option("sep", ";")
-     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    n = df.sparkSession.read.option("header", True).option("sep", ";").option("quote", '"') \
-        .option("escape", '"').option("multiLine", True).csv(path).count()
-    return df.sparkSession.createDataFrame([(path, int(n))], "ruta string, registros bigint")
+    return _counted(out, path, lambda counted: (
+        counted.write.mode("overwrite").option("header", True).option("sep", ";")
+        .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)))
 
 
 def write_parquet(df: DataFrame, base: str, name: str, stamp: str | None = None) -> DataFrame:

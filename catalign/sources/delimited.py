@@ -2,9 +2,9 @@
 
 The delimiter of each file is detected from its header line (comma, semicolon,
 tab or pipe: the one occurring most often outside quotes, earlier candidates
-winning ties). Only header lines are read on the driver; files are grouped by
-delimiter and each group is one distributed ``spark.read.csv`` with every
-column as text. Fields equal to a missing-value token become NULL.
+winning ties). Only header lines are read on the driver; files with the same
+header line are one distributed ``spark.read.csv`` with every column as text, so
+files may order their columns differently. Fields equal to a missing-value token become NULL.
 """
 
 from __future__ import annotations
@@ -74,9 +74,10 @@ def read_csv_records(spark: SparkSession, path: str, tokens: tuple[str, ...] = M
         raise ValueError(f"unsupported file type (expected .csv): {wrong[0] if wrong else path}")
     groups: dict[str, list[str]] = defaultdict(list)
     for f in files:
-        groups[sniff_delimiter(header_line(spark, f))].append(f)
+        groups[header_line(spark, f)].append(f)
     frames = []
-    for sep, files in groups.items():
+    for header, files in groups.items():
+        sep = sniff_delimiter(header)
         df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("multiLine", multi_line).option("encoding", "UTF-8")
               .option("inferSchema", False).option("mode", "PERMISSIVE")

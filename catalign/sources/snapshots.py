@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalign.sources.filesystem import hadoop_fs
+from catalign.sources.filesystem import current, hadoop_fs
 
 _STAMP = re.compile(r"_(\d{8}_\d{6})$")
 
@@ -55,12 +55,8 @@ def read_latest(spark: SparkSession, base: str, published: str = "resultados_fin
     """The published analysis table, else the newest finished analysis
     snapshot; plus the newest audit snapshot and the run metrics when present.
     Fails when neither table exists."""
-    pub = f"{base.rstrip('/')}/{published}"
-    fs, p, jvm = hadoop_fs(spark, pub)
-    if fs.exists(p) and finished(spark, pub):
-        table_path = pub
-    else:
-        table_path = newest_finished(spark, base, analysis)
+    fs, _, jvm = hadoop_fs(spark, base)
+    table_path = current(spark, f"{base.rstrip('/')}/{published}") or newest_finished(spark, base, analysis)
     if table_path is None:
         raise FileNotFoundError(f"no published table or finished analysis snapshot under {base}")
     audit_path = newest_finished(spark, base, audit)

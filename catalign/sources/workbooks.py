@@ -75,11 +75,12 @@ def iter_sheet_rows(data: bytes, sheet: str | int | None = None) -> Iterator[tup
     """(1-based row number, {column index: cell text}) for every row element."""
     zf = zipfile.ZipFile(io.BytesIO(data))
     shared = _shared_strings(zf)
+    row_no = 0
     with zf.open(_sheet_path(zf, sheet)) as fh:
         for _, elem in ET.iterparse(fh, events=("end",)):
             if elem.tag != f"{NS}row":
                 continue
-            row_no = int(elem.get("r", "0"))
+            row_no = int(elem.get("r", row_no + 1))
             cells: dict[int, str] = {}
             next_col = 0
             for c in elem.iter(f"{NS}c"):

@@ -33,7 +33,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        if not query.awaitTermination(timeout_s) and timeout_s is not None:
+            query.stop()
+            raise TimeoutError(f"the stream was stopped after {timeout_s} s; a restart resumes it")
     else:
         query.processAllAvailable()
         query.stop()

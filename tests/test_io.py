@@ -82,7 +82,7 @@ def test_snapshots_pick_published_then_newest_finished(spark, folder):
     metrics = spark.createDataFrame([("20250102_000000", 2)], "fecha_ejecucion string, registros_entrada long")
     writers.write_run_metrics(metrics, folder)
     snap = read_latest(spark, folder)
-    assert snap.table_path.endswith("resultados_finales") and snap.table.count() == 2
+    assert "/resultados_finales/" in snap.table_path and snap.table.count() == 2
     assert snap.metrics.first().registros_entrada == 2
 
 
