@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -100,6 +101,12 @@ class BytePairs:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def byte_pairs(definition: str) -> BytePairs:
+    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    return BytePairs(definition)
+
+
 def vocabulary_file(folder: str | None, name: str) -> str:
     """The text of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -112,7 +119,7 @@ def round_trip(docs: DataFrame, folder: str | None = None, name: str = "byte_bpe
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary_file(folder, name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition.value)
+        pairs = byte_pairs(definition.value)
         decimal = list(map(str, range(len(pairs.strings))))
         for batch in batches:
             n, ids_digest, text_digest = [], [], []
@@ -134,7 +141,7 @@ def encoded(docs: DataFrame, folder: str | None = None, name: str = "byte_bpe_50
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary_file(folder, name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition.value)
+        pairs = byte_pairs(definition.value)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)

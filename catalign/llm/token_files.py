@@ -5,9 +5,10 @@ and the list ``ids``. Ids are dictionary or delta encoded; row groups and pages
 have set sizes, and the page indexes of ``doc_id`` let a reader fetch some
 documents, or the lengths alone, without the rest of the file.
 
-Words are encoded by the tokenizers library, once per distinct word and task. The
-vocabulary drops white space between words, so a text's ids are those of its words
-in turn. Texts in which a special token's string occurs are encoded whole.
+Words are encoded by the tokenizers library and remembered. The vocabulary drops
+white space between words, so a text's ids are those of its words in turn. Texts in
+which a special token's string or the control character ``MARK`` occurs are encoded
+whole.
 
 A null text is like an empty one: its only id is the end id. Ids must be unique.
 Other columns are ignored; an empty table gives an empty result.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ ROW_GROUP_BYTES = 32 * 2**20
 PAGE_BYTES = 256 * 2**10
 MOST_REMEMBERED = 300_000
 END = 2
+MARK = b"\x01"
 
 
 class WordEncoder:
@@ -42,32 +45,46 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [MARK, *(t.content.encode() for t in special)]
+        self.mark_id = self._ids(MARK)[0]
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, new: list[bytes]) -> list[bytes]:
+        """Encode words in one call, with ``MARK`` as a word between them that shows where each ends."""
+        ids = self._ids((b" " + MARK + b" ").join(new))
+        marks, raw = 4 * np.flatnonzero(ids == self.mark_id), ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)]
 
     def encode(self, text: bytes) -> bytes:
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
+        if any(s in text for s in self.whole):
+            return self._ids(text).tobytes()
         tokens = words(text)
         new = list(set(tokens).difference(self.known))
         if len(self.known) + len(new) > MOST_REMEMBERED:
             self.known.clear()
             new = list(set(tokens))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        if new:
+            self.known.update(zip(new, self._encode(new), strict=True))
         return b"".join(map(self.known.__getitem__, tokens))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, folder: str | None = None, name: str = "word_bpe_49k.json",
                  end: int = END) -> None:
     """Encode every text, append ``end``, and write the files to the new folder ``path``."""
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary_file(folder, name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = WordEncoder(definition.value), np.array([end], "<u4").tobytes()
+        encoder, last = word_encoder(definition.value), np.array([end], "<u4").tobytes()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
