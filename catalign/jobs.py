@@ -28,7 +28,7 @@ from catalign.operators import occupation as occ
 from catalign.operators.embedding import (catalog_embedding_table as refresh_vectors,
                                           embed_text_column as embed_column,
                                           hashed_trigram_encoder)
-from catalign.plans import profiling, quality
+from catalign.plans import curation, profiling, quality
 from catalign.plans.standardize import Inputs, Options, run_metrics, run_standardization, standardize
 from catalign.session import job_folder, scratch_path
 from catalign.sinks import writers
@@ -162,6 +162,15 @@ def fuzzy_best_join(spark: SparkSession, base: str) -> DataFrame:
     return mun.fuzzy_best_join(open_keys, _mun_catalog(spark, base))
 
 
+def fuzzy_municipality_names(spark: SparkSession, base: str) -> DataFrame:
+    """The fuzzy tier of the whole job: as ``fuzzy_best_join``, with missing-value tokens as NULL."""
+    catalog = _mun_catalog(spark, base)
+    keys = (mun.alias_rewrite(null_tokens(_t(spark, base, RECORDS)), _t(spark, base, PLACE_ALIASES))
+            .select("clave_final").filter(F.col("clave_final") != "").distinct())
+    found = mun.exact_catalog_join(keys, catalog).select("clave_final")
+    return mun.fuzzy_best_join(keys.join(found, "clave_final", "left_anti"), catalog).drop("ord")
+
+
 _MUN_COLUMNS = ("ID", "municipio", "divipola_codigo_municipio", "divipola_nombre_municipio",
                 "divipola_codigo_departamento", "divipola_nombre_departamento", "longitud",
                 "latitud", "divipola_metodo", "divipola_score")
@@ -358,6 +367,16 @@ def quality_kpis(spark: SparkSession, base: str) -> DataFrame:
     return quality.quality_kpis(null_tokens(_t(spark, base, RECORDS)), standardized_table(spark, base))
 
 
+def quality_kpis_with_fuzzy(spark: SparkSession, base: str) -> DataFrame:
+    """The four KPIs of the whole job with the fuzzy tiers on."""
+    return quality.quality_kpis(null_tokens(_t(spark, base, RECORDS)), standardized_table(spark, base, fuzzy=True))
+
+
+def matching_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Typed values that curators should look at: unmatched, or matched only loosely."""
+    return curation.matching_worklist(standardize(inputs(spark, base), Options(fuzzy=True, keep_raw=True)))
+
+
 def similarity_summary(spark: SparkSession, base: str) -> DataFrame:
     return quality.similarity_summary(standardized_table(spark, base))
 
