@@ -17,6 +17,7 @@ Other columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,8 @@ from catalign.session import scratch_path
 
 ROW_GROUP_BYTES = 32 * 2**20
 PAGE_BYTES = 256 * 2**10
-MOST_REMEMBERED = 300_000
+#: About 200 MB in each Python worker.
+MOST_REMEMBERED = 1_000_000
 END = 2
 MARK = b"\x01"
 
@@ -51,7 +53,8 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+        ids = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return np.frombuffer(array("I", ids), np.uint32).astype("<u4", copy=False)
 
     def _encode(self, new: list[bytes]) -> list[bytes]:
         """Encode words in one call, with ``MARK`` as a word between them that shows where each ends."""
