@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MAX_BROADCAST_ROWS_CONF = "catalign.broadcast.maxRows"
 MAX_BROADCAST_BYTES_CONF = "catalign.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 96
+NUMBER_BYTES = 8
 
 
 def _limits(df: DataFrame) -> tuple[int, int]:
@@ -27,10 +29,13 @@ def _limits(df: DataFrame) -> tuple[int, int]:
 
 
 def measured(df: DataFrame, text_cols: tuple[str, ...] = ()) -> tuple[int, int]:
-    """(rows, estimated bytes) of ``df``, in one aggregate job."""
+    """(rows, estimated bytes) of ``df``, in one aggregate job. ``text_cols`` are
+    the columns of varying length: texts, or arrays of numbers."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in text_cols:
-        aggs.append(F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"b_{c}"))
+        array = isinstance(df.schema[c].dataType, ArrayType)
+        size = F.size(c) * NUMBER_BYTES if array else F.octet_length(c)
+        aggs.append(F.coalesce(F.sum(size), F.lit(0)).alias(f"b_{c}"))
     row = df.agg(*aggs).collect()[0]
     n = int(row["n"])
     text_bytes = sum(int(row[f"b_{c}"]) for c in text_cols)

@@ -54,7 +54,7 @@ def standardize_occupation(records: DataFrame, catalog: DataFrame, stored_vector
 
     ``key_source`` (default: ``records``) supplies the distinct titles."""
     k = "_occ_key"
-    vectors = broadcast_if_small(vectors_for(stored_vectors, encoder_id), ("texto",))
+    vectors = broadcast_if_small(vectors_for(stored_vectors, encoder_id), ("texto", "vector"))
     keyed = records.withColumn(k, clean_text(column))
     source = key_source if key_source is not None else records
     distinct = source.select(clean_text(column).alias(k)).filter(F.col(k) != "").distinct()

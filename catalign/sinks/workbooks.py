@@ -2,24 +2,26 @@
 
 Each task streams its rows into a workbook of one sheet (a header row of the
 column names, then the data rows as inline strings; NULL is an empty cell) and
-rolls over to a new workbook at the sheet row limit. Files are written under a
-temporary name and renamed when complete, so a retried task never leaves a
-partial workbook. The folder must be reachable from every executor (a shared
-or mounted file system).
+rolls over to a new workbook at the sheet row limit. The folder may be on any
+file system that both Hadoop and Arrow know by its scheme; another scheme fails.
+Files get their final names once all tasks are done, and only those of the
+attempts that succeeded, so a retried task leaves no partial or double workbook.
 """
 
 from __future__ import annotations
 
-import os
 import zipfile
 from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalign.sources.filesystem import hadoop_fs
+
 SHEET_ROW_LIMIT = 1_048_576
 MAX_DATA_ROWS = SHEET_ROW_LIMIT - 1
 
@@ -77,9 +79,9 @@ def _row(row_no: int, values: list, letters: list[str]) -> str:
 
 
 class _Book:
-    def __init__(self, path: str, sheet: str, header: list[str]):
-        self.path, self.tmp = path, path + ".inprogress"
-        self.zf = zipfile.ZipFile(self.tmp, "w", zipfile.ZIP_DEFLATED)
+    def __init__(self, fs: FileSystem, path: str, sheet: str, header: list[str]):
+        self.out = fs.open_output_stream(path)
+        self.zf = zipfile.ZipFile(self.out, "w", zipfile.ZIP_DEFLATED)
         self.zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
         self.zf.writestr("_rels/.rels", _ROOT_RELS)
         self.zf.writestr("xl/workbook.xml", _workbook_xml(sheet))
@@ -103,36 +105,49 @@ class _Book:
         self._w("</sheetData></worksheet>")
         self.fh.close()
         self.zf.close()
-        os.replace(self.tmp, self.path)
+        self.out.close()
 
 
 def write_workbooks(df: DataFrame, folder: str, sheet: str = "datos_completos",
                     max_rows: int = MAX_DATA_ROWS, prefix: str = "parte") -> DataFrame:
     """Write ``df`` as workbooks under ``folder``; returns ``archivo, registros``
-    per workbook (the counts add up to the input rows)."""
-    header = list(df.columns)
+    per workbook (the counts add up to the input rows). The files exist on return."""
+    spark, header = df.sparkSession, list(df.columns)
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in header])
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    store, path, jvm = hadoop_fs(spark, folder)
+    store.mkdirs(path)
+    target = store.makeQualified(path).toString()
+    target = target.removeprefix("file:") if target.startswith("file:/") else target
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(local, exist_ok=True)
-        part = TaskContext.get().partitionId()
-        seq, book, done = 0, None, []
+        fs, root = FileSystem.from_uri(target)
+        task = TaskContext.get()
+        book, done = None, []
+
+        def finish() -> None:
+            book.close()
+            done[-1][2] = book.rows
+
         for pdf in batches:
             for values in pdf.itertuples(index=False, name=None):
                 if book is None:
-                    name = f"{prefix}-{part:05d}-{seq:03d}.xlsx"
-                    book = _Book(os.path.join(local, name), sheet, header)
+                    name = f"{prefix}-{task.partitionId():05d}-{len(done):03d}.xlsx"
+                    draft = f"{name}.{task.taskAttemptId()}.inprogress"
+                    book = _Book(fs, f"{root}/{draft}", sheet, header)
+                    done.append([draft, name, 0])
                 book.add([None if v is None or (isinstance(v, float) and v != v) else v
                           for v in values])
                 if book.rows >= max_rows:
-                    book.close()
-                    done.append((os.path.basename(book.path), book.rows))
-                    book, seq = None, seq + 1
+                    finish()
+                    book = None
         if book is not None:
-            book.close()
-            done.append((os.path.basename(book.path), book.rows))
-        yield pd.DataFrame({"archivo": [d[0] for d in done],
-                            "registros": pd.Series([d[1] for d in done], dtype="int64")})
-
-    return text.mapInPandas(write, "archivo string, registros bigint")
+            finish()
+        yield pd.DataFrame(done, columns=["borrador", "archivo", "registros"])
+
+    schema = "archivo string, registros bigint"
+    books = text.mapInPandas(write, f"borrador string, {schema}").collect()
+    for b in books:
+        if not store.rename(jvm.org.apache.hadoop.fs.Path(path, b.borrador),
+                            jvm.org.apache.hadoop.fs.Path(path, b.archivo)):
+            raise FileExistsError(f"{folder}/{b.archivo}")
+    return spark.createDataFrame([(b.archivo, b.registros) for b in books], schema)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from catalign.operators.joins import measured
 from catalign.sinks import writers
 from catalign.sinks.workbooks import write_workbooks
 from catalign.sources.delimited import read_csv_records, sniff_delimiter
@@ -57,8 +58,11 @@ def test_csv_rejects_other_extensions(spark, folder):
 
 def test_workbook_round_trip(spark, folder):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(2)
-    books = write_workbooks(df, os.path.join(folder, "libros"), "datos_completos", max_rows=1).collect()
-    assert sum(b.registros for b in books) == 4 and len(books) == 4
+    written = write_workbooks(df, f"file://{folder}/libros", "datos_completos", max_rows=1)
+    files = {f for f in os.listdir(os.path.join(folder, "libros")) if not f.startswith(".")}
+    books = written.collect()
+    assert {b.archivo for b in books} == files
+    assert [b.registros for b in books] == [1] * 4
     back = read_workbook_records(spark, os.path.join(folder, "libros"), sheet="datos_completos")
     assert back.columns[:2] == ["archivo_origen", "fila_hoja"]
     got = sorted(tuple(r)[2:] for r in back.collect())
@@ -67,6 +71,17 @@ def test_workbook_round_trip(spark, folder):
     assert {r.fila_hoja for r in back.collect()} == {2}
 
 
+def test_workbooks_on_an_unknown_file_system_fail(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        write_workbooks(spark.createDataFrame(ROWS, SCHEMA), "nowhere://host/libros")
+
+
+def test_measured_size_counts_vectors(spark):
+    df = spark.createDataFrame([("ab", [1.0] * 384), ("c", None)], "texto string, vector array<float>")
+    rows, size = measured(df, ("texto", "vector"))
+    assert rows == 2 and 3 + 384 * 4 <= size <= 4096
+
+
 def test_snapshots_pick_published_then_newest_finished(spark, folder):
     df = spark.createDataFrame([("1", "a"), ("2", "b")], "ID string, ocupacion string")
     with pytest.raises(FileNotFoundError):
