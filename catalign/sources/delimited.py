@@ -72,6 +72,12 @@ def read_csv_records(spark: SparkSession, path: str, tokens: tuple[str, ...] = M
     wrong = [f for f in files if not f.lower().endswith(".csv")]
     if wrong or not files:
         raise ValueError(f"unsupported file type (expected .csv): {wrong[0] if wrong else path}")
+    return read_csv_files(spark, files, tokens, multi_line)
+
+
+def read_csv_files(spark: SparkSession, files: list[str], tokens: tuple[str, ...] = MISSING_TOKENS,
+                   multi_line: bool = True) -> DataFrame:
+    """Read the given delimited files, each by its own header, as one table of text columns."""
     groups: dict[str, list[str]] = defaultdict(list)
     for f in files:
         groups[header_line(spark, f)].append(f)
@@ -88,7 +94,7 @@ def read_csv_records(spark: SparkSession, path: str, tokens: tuple[str, ...] = M
             df = df.withColumnRenamed(first, first[len(BOM):])
         frames.append(df)
     if not frames:
-        raise FileNotFoundError(f"no data files under {path}")
+        raise ValueError("no files to read")
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)

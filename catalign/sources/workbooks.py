@@ -107,12 +107,12 @@ def _name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def read_workbook_records(spark: SparkSession, folder: str, sheet: str | int | None = None,
+def read_workbook_records(spark: SparkSession, folder: str | list[str], sheet: str | int | None = None,
                           header_row: int = 1, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """One row per sheet row below ``header_row`` (1-based) with at least one
     non-empty cell: ``archivo_origen``, ``fila_hoja``, then one text column per
-    header cell (first-seen order across workbooks)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    header cell (first-seen order across workbooks). ``folder`` may also be a list of files."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xXmM]")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
     def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
