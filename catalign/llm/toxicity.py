@@ -5,7 +5,8 @@ what toxic text alone repeats, in ever different surroundings. Short windows of
 document are compressed with both. A window that the toxic dictionary makes
 shorter holds something toxic; ordinary words come out the same length. A
 document's gain is the sum over its most telling windows, and a calibrated
-threshold on it gives the score.
+threshold on it gives the score. Windows have several words or one, whichever errs
+less on the labelled documents: single words tell more where toxic words vary.
 
 Dictionaries and threshold are learnt from at most ``MOST_TOXIC`` and
 ``MOST_ORDINARY`` labelled documents of at most ``MOST_BYTES`` each, chosen by a hash
@@ -30,7 +31,8 @@ from catalign.llm.tables import utf8, words, write_and_reread
 MOST_TOXIC = 2000
 MOST_ORDINARY = 4000
 MOST_BYTES = 20_000
-WINDOW_WORDS = 8
+WINDOW_WORDS = (8, 1)
+FRAME = b"0123456789-9876543210_ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DICTIONARY_BYTES = 48 * 1024
 MOST_OWN_WORDS = 2000
 LEAST_PLACES = 8
@@ -48,23 +50,27 @@ def train_dictionary(texts: list[bytes]) -> bytes:
 class Gauge:
     """How many bytes the toxic dictionary saves on a text's most telling windows."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes):
+    def __init__(self, ordinary: bytes, toxic: bytes, width: int):
+        self.width = width
+        # A single word is too short to be compressed; in a frame that both dictionaries know, it is.
+        self.frame = FRAME if width == 1 else b""
         self.plain, self.toxic = self._compressor(ordinary), self._compressor(ordinary + toxic)
 
-    @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
+        match, strategy = (4, zstandard.STRATEGY_BTOPT) if self.width == 1 else (5, zstandard.STRATEGY_FAST)
         return zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(content or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            dict_data=zstandard.ZstdCompressionDict(
+                content + self.frame or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=zstandard.ZstdCompressionParameters.from_level(
-                3, min_match=5, strategy=zstandard.STRATEGY_FAST, write_content_size=0, write_checksum=0, write_dict_id=0))
+                3, min_match=match, strategy=strategy, write_content_size=0, write_checksum=0, write_dict_id=0))
 
     def gain(self, text: bytes | None) -> int:
-        tokens, total = words(text and text.lower()), 0
-        plain, toxic = self.plain.compress, self.toxic.compress
-        for start in (0, -WINDOW_WORDS // 2):
+        tokens, total, width = words(text and text.lower()), 0, self.width
+        plain, toxic, before = self.plain.compress, self.toxic.compress, self.frame + b" "
+        for start in (0, -width // 2) if width > 1 else (0,):
             best = second = 0
-            for i in range(start, len(tokens), WINDOW_WORDS):
-                window = b" " + b" ".join(tokens[max(0, i):i + WINDOW_WORDS]) + b" "
+            for i in range(start, len(tokens), width):
+                window = before + b" ".join(tokens[max(0, i):i + width]) + b" "
                 saved = len(plain(window)) - len(toxic(window))
                 if saved > second:
                     best, second = max(best, saved), min(best, saved)
@@ -85,7 +91,7 @@ def calibrate(gains: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _own_words(sample: DataFrame) -> bytes:
-    """Words of toxic texts whose beginning is used in many places there and in hardly any ordinary text.
+    """Words of toxic texts whose beginning has many places there, and over 20 times as many per text as in ordinary ones.
 
     A place is a word with the word before it, so copied passages count once.
     """
@@ -103,8 +109,10 @@ def _own_words(sample: DataFrame) -> bytes:
     words_at = places.groupBy("word").agg(F.count(F.when(F.col("toxic"), 1)).alias("n"),
                                           F.count(F.when(~F.col("toxic"), 1)).alias("ordinary"))
     words_at = words_at.withColumn("start", F.substring("word", 1, START_CHARS))
+    texts = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    per_text = F.col("ordinary") * (texts.get(True, 0) / texts.get(False, 1))
     starts = (words_at.groupBy("start").agg(F.sum("n").alias("all"), F.sum("ordinary").alias("ordinary"))
-              .where((F.col("all") >= LEAST_PLACES) & (F.col("all") > 20 * F.col("ordinary"))).select("start"))
+              .where((F.col("all") >= LEAST_PLACES) & (F.col("all") > 20 * per_text)).select("start"))
     own = (words_at.where("n > 0").join(starts, "start").orderBy(F.desc("n"), "word").select("word")
            .limit(MOST_OWN_WORDS).collect())
     return b"".join(f" {r.word} ".encode() for r in reversed(own))
@@ -126,14 +134,22 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     ordinary = train_dictionary([b" ".join(words(t.lower())) for t in utf8(plain.toArrow()["text"].combine_chunks())])
     content = spark.sparkContext.broadcast((ordinary, _own_words(sample)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gauge = Gauge(*content.value)
-        for batch in batches:
-            gains = pa.array([gauge.gain(t) for t in utf8(batch.column(1))], pa.int64())
-            yield pa.record_batch([batch.column(0), gains], ["doc_id", "gain"])
-
-    learnt = sample.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "doc_id long, gain long").toArrow()
-    cut, scale = calibrate(learnt["gain"].to_numpy(), learnt["doc_id"].to_numpy() > 0)
+    def gains(table: DataFrame, width: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            gauge = Gauge(*content.value, width)
+            for batch in batches:
+                found = pa.array([gauge.gain(t) for t in utf8(batch.column(1))], pa.int64())
+                yield pa.record_batch([batch.column(0), found], ["doc_id", "gain"])
+
+        return table.mapInArrow(run, "doc_id long, gain long")
+
+    fits = []
+    for width in WINDOW_WORDS:
+        learnt = gains(sample.select(F.col("toxic").cast("long"), "text"), width).toArrow()
+        gain, toxic = learnt["gain"].to_numpy(), learnt["doc_id"].to_numpy() > 0
+        cut, scale = calibrate(gain, toxic)
+        fits.append((np.count_nonzero((gain > cut) != toxic), width, cut, scale))
+    _, width, cut, scale = min(fits, key=lambda fit: fit[0])
     probability = 1 / (1 + F.exp((cut - F.col("gain")) / scale))
-    return docs.mapInArrow(run, "doc_id long, gain long").select(
+    return gains(docs, width).select(
         "doc_id", held_out.alias("held_out"), probability.alias("score"), (F.col("gain") > cut).cast("int").alias("predicted"))

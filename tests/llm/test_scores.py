@@ -64,3 +64,13 @@ def test_toxicity_of_held_out_documents(spark, documents):
     assert accuracy(scores, labels, "toxic") > 0.97
     assert toxicity.score(documents(texts), labels.limit(0), held_out()).where("predicted = 1").count() == 0
     assert toxicity.score(documents([]), labels, held_out()).count() == 0
+
+
+def test_toxic_words_that_ordinary_texts_use_now_and_then(spark):
+    """Made-up insults with ever new endings; few of many ordinary texts have one, too."""
+    rows = [(True, f"ta blorf{i}a mor blorf{i}b el blorf{i}c") for i in range(10)]
+    rows += [(False, f"is{i} ta is{i} mor is{i} el" + " blorfo" * (i < 2)) for i in range(200)]
+    own = toxicity._own_words(spark.createDataFrame(rows, "toxic boolean, text string"))
+    assert own.count(b"blorf") == 30 and b"mor" not in own
+    gauge = toxicity.Gauge(b"ta mor el is con ver an do ri pe lun ga", own, 1)
+    assert gauge.gain(b"ta mor blorf77 el") > gauge.gain(b"ta mor el is con") == 0
