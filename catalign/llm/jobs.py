@@ -11,6 +11,7 @@ from catalign.llm import (
     passages,
     quality_model,
     quality_rules,
+    secrets,
     simhash,
     token_files,
     toxicity,
@@ -75,3 +76,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels, by a checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return toxicity.score(read_table(spark, base, "documents"), read_table(spark, base, "labels"), held_out)
+
+
+def secret_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Keys, tokens and strings too random for text, in every document."""
+    return secrets.find(read_table(spark, base, "documents"))
