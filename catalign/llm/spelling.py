@@ -29,7 +29,7 @@ from catalign.llm.tables import utf8, write_and_reread
 
 RUN = re.compile("[a-zÀ-ÿ]+")
 #: Different words that a task counts before it passes them on.
-MOST_COUNTED = 500_000
+MOST_COUNTED = 150_000
 #: What a pair of nodes says: a word cut in two, a word with a character skipped, and the
 #: same where the character before the skipped one is equal, so that skipping that one gives the same.
 CUT, SKIPPED, SKIPPED_AGAIN = 0, 1, 2
