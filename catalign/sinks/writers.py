@@ -9,7 +9,6 @@ run. Each writer returns a small DataFrame describing what it wrote.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catalign.plans import quality
-from catalign.sources.filesystem import point_to
+from catalign.sources.filesystem import next_version, point_to
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 BOM = "﻿"
@@ -74,13 +73,14 @@ def publish_current(df: DataFrame, base: str, name: str = "resultados_finales",
                     fmt: str = "parquet") -> DataFrame:
     """Replace the published analysis table in the fixed folder ``<base>/<name>``.
 
-    Each call writes a new version there and then switches a small pointer file
-    to it in one step, so a reader that follows the pointer, as ``read_latest``
-    does, sees either the old or the new table. Returns the new version's path.
-    Older versions stay, for readers that still have them open.
+    The new table is written beside the current one, and a small pointer file is
+    switched to it in one step. Readers that follow the pointer, as
+    ``read_published`` and ``read_latest`` do, see either the old or the new
+    table; one that is still reading the old table can finish, as it is only
+    overwritten by the publication after this one. Returns the table's path.
     """
     folder = target_path(base, name, None)
-    version = f"version_{uuid.uuid4().hex}"
+    version = next_version(df.sparkSession, folder)
     written = write_dataset(analysis_projection(df), f"{folder}/{version}", fmt)
     point_to(df.sparkSession, folder, version)
     return written

@@ -15,6 +15,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 POINTER = "_current"
+VERSIONS = ("version_a", "version_b")
 
 
 def point_to(spark: SparkSession, folder: str, version: str) -> None:
@@ -45,3 +46,18 @@ def current(spark: SparkSession, folder: str) -> str | None:
         return f"{folder.rstrip('/')}/{reader.readLine()}"
     finally:
         reader.close()
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The name of the sub-folder that the next version of ``folder`` is written to.
+
+    Two take turns: the current one stays as it is, and the one before it is
+    overwritten. Only one writer at a time may use a folder.
+    """
+    return VERSIONS[(current(spark, folder) or "").endswith(VERSIONS[0])]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller has made in this run."""
+    fs, p, _ = hadoop_fs(spark, path)
+    fs.delete(p, True)

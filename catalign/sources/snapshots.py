@@ -2,7 +2,8 @@
 
 A dataset counts as finished only when Spark's commit marker ``_SUCCESS`` is
 present, so a run that is still writing (or died while writing) is ignored.
-Runs are ordered by the ``YYYYmmdd_HHMMSS`` stamp in their folder name.
+Single snapshots are ordered by the ``YYYYmmdd_HHMMSS`` stamp in their folder name.
+The deliverables of a whole run are one set, which the run's pointer names.
 """
 
 from __future__ import annotations
@@ -49,23 +50,35 @@ def newest_finished(spark: SparkSession, base: str, name: str) -> str | None:
     return best[1] if best else None
 
 
+def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The table that ``publish_current`` has last put in ``folder``."""
+    path = current(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"nothing published in {folder}")
+    return spark.read.format(fmt).load(path)
+
+
 def read_latest(spark: SparkSession, base: str, published: str = "resultados_finales",
                 analysis: str = "resultados_analisis", audit: str = "resultados_completos",
                 metrics: str = "metricas_pipeline", fmt: str = "parquet") -> Snapshot:
-    """The published analysis table, else the newest finished analysis
-    snapshot; plus the newest audit snapshot and the run metrics when present.
-    Fails when neither table exists."""
-    fs, _, jvm = hadoop_fs(spark, base)
-    table_path = current(spark, f"{base.rstrip('/')}/{published}") or newest_finished(spark, base, analysis)
+    """The deliverables under ``base``: those of the last whole run, all from that run.
+
+    Where no whole run has finished: the published analysis table, else the
+    newest finished analysis snapshot, plus the newest audit snapshot and the run
+    metrics when present. Fails when neither table exists.
+    """
+    run = current(spark, base)
+    if run:
+        table_path, audit_path = f"{run}/{analysis}", f"{run}/{audit}"
+    else:
+        table_path = current(spark, f"{base.rstrip('/')}/{published}") or newest_finished(spark, base, analysis)
+        audit_path = newest_finished(spark, base, audit)
     if table_path is None:
         raise FileNotFoundError(f"no published table or finished analysis snapshot under {base}")
-    audit_path = newest_finished(spark, base, audit)
-    met_path = f"{base.rstrip('/')}/{metrics}"
-    met = spark.read.json(met_path) if fs.exists(jvm.org.apache.hadoop.fs.Path(met_path)) \
-        and finished(spark, met_path) else None
+    met_path = f"{run or base.rstrip('/')}/{metrics}"
     return Snapshot(
         table=spark.read.format(fmt).load(table_path),
         table_path=table_path,
         audit=spark.read.format(fmt).load(audit_path) if audit_path else None,
-        metrics=met,
+        metrics=spark.read.json(met_path) if finished(spark, met_path) else None,
     )
