@@ -12,7 +12,10 @@ the whole-job variants first turn missing-value tokens into NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from zlib import crc32
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalign.functions.text import clean_text as fold_title
@@ -34,6 +37,7 @@ from catalign.session import job_folder, scratch_path
 from catalign.sinks import writers
 from catalign.sinks.workbooks import write_workbooks as write_xlsx
 from catalign.sources import catalogs
+from catalign.sources.filesystem import remove_own
 from catalign.sources.snapshots import read_latest
 from catalign.sources.tables import (GAZETTEER_SHEET, OCCUPATION_SHEET, PLACE_ALIASES, RECORDS,
                                      SCHOOLING_RULES, TEXT_VECTORS, read_table)
@@ -51,9 +55,17 @@ def inputs(spark: SparkSession, base: str) -> Inputs:
                   _t(spark, base, SCHOOLING_RULES), _t(spark, base, PLACE_ALIASES))
 
 
-def standardized_table(spark: SparkSession, base: str, fuzzy: bool = False) -> DataFrame:
-    """The standardized records (no deliverables written)."""
-    return standardize(inputs(spark, base), Options(fuzzy=fuzzy))
+OCC_RAW, MUN_RAW, EDU_RAW = "ocupacion", "municipio", "nivel_escolaridad"
+
+
+def standardized_table(spark: SparkSession, base: str, *columns: str, fuzzy: bool = False) -> DataFrame:
+    """The standardized records (no deliverables written).
+
+    With ``columns`` of the records given, only those are standardized; matching a
+    column is skipped when it isn't among them.
+    """
+    given = inputs(spark, base)
+    return standardize(replace(given, records=given.records.select(*columns or "*")), Options(fuzzy=fuzzy))
 
 
 # --- scalar folding and coercion ------------------------------------------------
@@ -63,10 +75,10 @@ def clean_text(spark: SparkSession, base: str) -> DataFrame:
     return r.select("ID", "ocupacion", fold_title("ocupacion").alias("limpio"))
 
 
-def written_table(spark: SparkSession, base: str) -> DataFrame:
-    """The standardized table, written once and read back, for jobs that read it more than once."""
+def written_table(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """``standardized_table``, written once and read back, for jobs that read it more than once."""
     path = scratch_path(spark, "standardized")
-    standardized_table(spark, base).write.parquet(path)
+    standardized_table(spark, base, *columns).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -101,7 +113,7 @@ def percent_of_total(spark: SparkSession, base: str) -> DataFrame:
     r = _t(spark, base, RECORDS)
     groups = r.groupBy("genero").agg(F.count(F.lit(1)).alias("registros"))
     pct = percent(F.col("registros"), F.col("_total"))
-    return (quality.with_total(groups, r).select("genero", "registros", pct.alias("pct"))
+    return (groups.withColumn("_total", F.sum("registros").over(Window.partitionBy())).select("genero", "registros", pct.alias("pct"))
             .withColumn("etiqueta", percent_label("pct"))
             .orderBy(F.col("registros").desc(), F.col("genero")))
 
@@ -113,7 +125,7 @@ def parent_code(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_label(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.pair_labels(standardized_table(spark, base))
+    return profiling.pair_labels(standardized_table(spark, base, MUN_RAW, OCC_RAW))
 
 
 # --- catalogs ---------------------------------------------------------------------
@@ -189,7 +201,7 @@ def standardize_municipality_no_fuzzy(spark: SparkSession, base: str) -> DataFra
 
 
 def method_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return quality.method_distribution(written_table(spark, base))
+    return quality.method_distribution(standardized_table(spark, base, MUN_RAW))
 
 
 # --- education ------------------------------------------------------------------------
@@ -258,9 +270,9 @@ def embed_text_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_embedding_table(spark: SparkSession, base: str, encoder_id: str = "enc-a") -> DataFrame:
-    """Refresh the stored vectors of ``encoder_id`` with the offline encoder and
-    write the refreshed table to a new version folder."""
-    target = job_folder(spark, "catalog_embedding_table") + f"/v_{writers.run_stamp()}"
+    """Add the catalog titles that ``encoder_id`` has no vector for, with the offline
+    encoder, to the vector table kept for ``base``."""
+    target = job_folder(spark, "catalog_embedding_table") + f"/vectores_{crc32(base.encode()):08x}"
     return refresh_vectors(_t(spark, base, TEXT_VECTORS),
                            catalogs.build_occupation_catalog(_t(spark, base, OCCUPATION_SHEET)),
                            encoder_id, hashed_trigram_encoder(32), target)
@@ -348,19 +360,19 @@ def write_run_metrics(spark: SparkSession, base: str) -> DataFrame:
 # --- quality KPIs and summaries ---------------------------------------------------------
 
 def kpi_occupation_match_rate(spark: SparkSession, base: str) -> DataFrame:
-    return quality.kpi_occupation_match_rate(standardized_table(spark, base))
+    return quality.kpi_occupation_match_rate(standardized_table(spark, base, OCC_RAW))
 
 
 def kpi_category_reduction(spark: SparkSession, base: str) -> DataFrame:
-    return quality.kpi_category_reduction(null_tokens(_t(spark, base, RECORDS)), standardized_table(spark, base))
+    return quality.kpi_category_reduction(null_tokens(_t(spark, base, RECORDS)), standardized_table(spark, base, OCC_RAW))
 
 
 def kpi_municipality_rate(spark: SparkSession, base: str) -> DataFrame:
-    return quality.kpi_municipality_rate(standardized_table(spark, base))
+    return quality.kpi_municipality_rate(standardized_table(spark, base, MUN_RAW))
 
 
 def kpi_education_rate(spark: SparkSession, base: str) -> DataFrame:
-    return quality.kpi_education_rate(standardized_table(spark, base))
+    return quality.kpi_education_rate(standardized_table(spark, base, EDU_RAW))
 
 
 def quality_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -378,50 +390,50 @@ def matching_worklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similarity_summary(spark: SparkSession, base: str) -> DataFrame:
-    return quality.similarity_summary(standardized_table(spark, base))
+    return quality.similarity_summary(standardized_table(spark, base, OCC_RAW))
 
 
 def occupation_summary(spark: SparkSession, base: str) -> DataFrame:
-    return quality.occupation_summary(standardized_table(spark, base))
+    return quality.occupation_summary(standardized_table(spark, base, OCC_RAW))
 
 
 def municipality_summary(spark: SparkSession, base: str) -> DataFrame:
-    return quality.municipality_summary(standardized_table(spark, base))
+    return quality.municipality_summary(standardized_table(spark, base, MUN_RAW))
 
 
 # --- descriptive analyses -----------------------------------------------------------------
 
 def occupation_frequencies(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.occupation_frequencies(standardized_table(spark, base))
+    return profiling.occupation_frequencies(standardized_table(spark, base, OCC_RAW))
 
 
 def top_occupations(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.top_occupations(standardized_table(spark, base))
+    return profiling.top_occupations(standardized_table(spark, base, OCC_RAW))
 
 
 def top_occupations_share(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.top_occupations_share(written_table(spark, base))
+    return profiling.top_occupations_share(standardized_table(spark, base, OCC_RAW))
 
 
 def top_municipality_occupation(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.top_municipality_occupation(standardized_table(spark, base))
+    return profiling.top_municipality_occupation(standardized_table(spark, base, MUN_RAW, OCC_RAW))
 
 
 def top_n_semi_join(spark: SparkSession, base: str) -> DataFrame:
-    rows = profiling.top_n_semi_join(written_table(spark, base))
-    return rows.select("ID", "divipola_nombre_municipio", "nivel_escolaridad")
+    rows = profiling.top_n_semi_join(written_table(spark, base, "ID", MUN_RAW, EDU_RAW))
+    return rows.select("ID", profiling.MUN, profiling.LEVEL)
 
 
 def education_heterogeneity(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_heterogeneity(standardized_table(spark, base))
+    return profiling.education_heterogeneity(standardized_table(spark, base, OCC_RAW, EDU_RAW))
 
 
 def area_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.area_distribution(standardized_table(spark, base))
+    return profiling.area_distribution(standardized_table(spark, base, OCC_RAW))
 
 
 def dataset_overview(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.dataset_overview(written_table(spark, base))
+    return profiling.dataset_overview(standardized_table(spark, base, OCC_RAW, MUN_RAW, EDU_RAW))
 
 
 def official_levels(spark: SparkSession, base: str) -> list[str]:
@@ -433,16 +445,16 @@ def official_levels(spark: SparkSession, base: str) -> list[str]:
 
 
 def education_by_age(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_by_age(standardized_table(spark, base), official_levels(spark, base))
+    return profiling.education_by_age(standardized_table(spark, base, EDU_RAW, "edad"), official_levels(spark, base))
 
 
 def education_by_municipality(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_by_top(written_table(spark, base), profiling.MUN,
+    return profiling.education_by_top(standardized_table(spark, base, MUN_RAW, EDU_RAW), profiling.MUN,
                                       official_levels(spark, base))
 
 
 def education_by_occupation(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.education_by_top(written_table(spark, base), profiling.OCC,
+    return profiling.education_by_top(standardized_table(spark, base, OCC_RAW, EDU_RAW), profiling.OCC,
                                       official_levels(spark, base))
 
 
@@ -456,27 +468,14 @@ def profile_standardized_table(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_published(spark: SparkSession, folder: str, levels: list[str]) -> DataFrame:
     """Write each descriptive analysis of the latest published table under
-    ``<folder>/analisis_<stamp>``; returns ``tabla, registros``."""
+    ``<folder>/analisis_<stamp>``; returns ``tabla, registros``. The table is read once."""
     snap = read_latest(spark, folder)
-    table = snap.table
     target = f"{folder.rstrip('/')}/analisis_{writers.run_stamp()}"
-    analyses = {
-        "frecuencia_ocupaciones": profiling.occupation_frequencies(table),
-        "top_ocupaciones": profiling.top_occupations(table),
-        "tabla_ocupaciones": profiling.top_occupations_share(table),
-        "concentracion": profiling.top_municipality_occupation(table),
-        "heterogeneidad": profiling.education_heterogeneity(table),
-        "areas": profiling.area_distribution(table),
-        "educacion_edad": profiling.education_by_age(table, levels),
-        "educacion_municipio": profiling.education_by_top(table, profiling.MUN, levels),
-        "educacion_ocupacion": profiling.education_by_top(table, profiling.OCC, levels),
-        "resumen": profiling.dataset_overview(table),
-    }
+    counted = scratch_path(spark, "counts")
+    profiling.grouped_counts(snap.table).write.parquet(counted)
+    analyses = profiling.all_analyses(spark.read.parquet(counted), levels)
     if snap.metrics is not None:
         analyses["metricas"] = snap.metrics
-    written = []
-    for name, frame in analyses.items():
-        frame.write.mode("overwrite").parquet(f"{target}/{name}")
-        written.append((name, spark.read.parquet(f"{target}/{name}").count()))
+    written = [(name, writers.write_parquet(frame, target, name).first()["registros"]) for name, frame in analyses.items()]
+    remove_own(spark, counted)
     return spark.createDataFrame(written, "tabla string, registros bigint")
-

@@ -17,10 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalign.functions.text import clean_text
+from catalign.sources.filesystem import hadoop_fs
 
 Encoder = Callable[[list[str]], np.ndarray]
 EncoderFactory = Callable[[], Encoder]
@@ -78,28 +79,51 @@ def encode_texts(texts: DataFrame, column: str, encoder_id: str, factory: Encode
     return texts.select(column).mapInPandas(run, schema)
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Deal texts to several tasks per core: they are few bytes but costly to encode,
+    and adaptive execution would merge them into one task by size."""
+    return texts.repartition(2 * texts.sparkSession.sparkContext.defaultParallelism, *texts.columns)
+
+
 def embed_text_column(df: DataFrame, column: str, encoder_id: str,
                       factory: EncoderFactory) -> DataFrame:
     """One vector per distinct ``clean_text`` form of ``column`` (the empty text
     included); no text is encoded twice."""
     distinct = df.select(clean_text(column).alias("texto")).distinct()
-    return encode_texts(distinct, "texto", encoder_id, factory)
+    return encode_texts(_spread(distinct), "texto", encoder_id, factory)
+
+
+def read_vector_table(spark: SparkSession, path: str) -> DataFrame:
+    """``encoder_id, texto, vector`` of a stored vector table; no rows where there is none yet."""
+    schema = "texto string, vector array<float>, encoder_id string"
+    fs, p, _ = hadoop_fs(spark, path)
+    table = spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+    return table.select("encoder_id", "texto", "vector")
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    if not rows.isEmpty():
+        rows.write.mode("append").partitionBy("encoder_id").parquet(path)
 
 
 def catalog_embedding_table(stored: DataFrame, catalog: DataFrame, encoder_id: str,
                             factory: EncoderFactory, path: str,
                             title: str = "nombre_denominacion") -> DataFrame:
-    """Refresh the stored vector table for one encoder and write it to ``path``.
+    """Bring the vector table at ``path`` up to date for one encoder and return it.
 
-    The result is every stored row (all encoders, unchanged) plus one new row
-    per distinct cleaned catalog title that has no stored row for
-    ``encoder_id``; only those missing titles are encoded. A second run over
-    the refreshed table adds nothing.
+    The table has one folder per encoder and is only appended to: by rows of
+    ``stored`` that it doesn't have, and by a row per distinct cleaned catalog title
+    without a vector of ``encoder_id``. Only those titles are encoded. With nothing
+    to add, nothing is encoded or written.
     """
-    kept = stored.select("encoder_id", "texto", "vector")
-    have = kept.filter(F.col("encoder_id") == encoder_id).select("texto")
+    spark = catalog.sparkSession
+    have = read_vector_table(spark, path).select("encoder_id", "texto")
+    _append(stored.select("encoder_id", "texto", "vector").join(have, ["encoder_id", "texto"], "left_anti"), path)
+    table = read_vector_table(spark, path)
     titles = catalog.select(clean_text(title).alias("texto")).distinct()
-    missing = titles.join(have, "texto", "left_anti")
-    fresh = encode_texts(missing, "texto", encoder_id, factory)
-    kept.unionByName(fresh).write.mode("overwrite").parquet(path)
-    return catalog.sparkSession.read.parquet(path)
+    missing = titles.join(table.filter(F.col("encoder_id") == encoder_id), "texto", "left_anti")
+    if missing.isEmpty():
+        return table
+    fresh = encode_texts(_spread(missing), "texto", encoder_id, factory)
+    fresh.write.mode("append").partitionBy("encoder_id").parquet(path)
+    return read_vector_table(spark, path)

@@ -4,28 +4,59 @@ Rankings use one tie rule everywhere: count descending, then the key ascending
 in binary order. ``orderBy(...).limit(k)`` plans as a partial top-k per
 partition followed by a final merge, so no stage sorts the whole table.
 Groups with a NULL key are left out.
+
+Each analysis reads the table once. It also takes rows that stand for several,
+with their number in ``N``: ``all_analyses`` counts every group of columns that
+the analyses use in one scan and makes them all from those counts. Windows over
+whole tables only see grouped rows, of which there are no more than catalog names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalign.functions.text import pair_label
 from catalign.functions.values import AGE_BAND_ORDER, percent, percent_label
-from catalign.plans.quality import side_by_side, with_total
 
 OCC = "cuoc_nombre_ocupacion"
 MUN = "divipola_nombre_municipio"
 LEVEL = "nivel_escolaridad"
 AREA = "cuoc_area_cualificacion"
+BAND = "rango_edad"
+N = "_n"
+GROUPS = ((MUN, OCC), (OCC, LEVEL), (MUN, LEVEL), (LEVEL, BAND), (AREA,))
+
+
+def rows_in(df: DataFrame) -> Column:
+    """The aggregate that counts the rows ``df`` stands for."""
+    return F.sum(N) if N in df.columns else F.count(F.lit(1))
+
+
+def grouped_counts(df: DataFrame, groups: Sequence[Sequence[str]] = GROUPS) -> DataFrame:
+    """Row counts for several groups of columns from one scan; ``group_of`` picks one.
+
+    A column that ``df`` lacks is NULL.
+    """
+    columns = list(dict.fromkeys(c for g in groups for c in g))
+    narrow = df.select(*(F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns))
+    return narrow.groupingSets([[F.col(c) for c in g] for g in groups], *columns).agg(
+        F.grouping_id().alias("_group"), F.count(F.lit(1)).alias(N))
+
+
+def group_of(grouped: DataFrame, *columns: str) -> DataFrame:
+    """The counts of one group of columns, as ``columns`` and ``N``."""
+    every = [c for c in grouped.columns if c not in ("_group", N)]
+    absent = int("".join(str(int(c not in columns)) for c in every), 2)
+    return grouped.filter(F.col("_group") == absent).select(*columns, N)
 
 
 def counts(df: DataFrame, key: str, name: str = "registros") -> DataFrame:
     """Row counts per non-null ``key``."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(rows_in(df).alias(name))
 
 
 def top_k(df: DataFrame, key: str, k: int, name: str = "registros") -> DataFrame:
@@ -47,13 +78,13 @@ def top_occupations(df: DataFrame, k: int = 15) -> DataFrame:
 def top_occupations_share(df: DataFrame, k: int = 20) -> DataFrame:
     """Top occupations with 1-based position, count and share of all rows
     (unmatched rows included in the denominator) as a percentage label."""
-    top = top_k(df, OCC, k)
-    ranked = top.withColumn(
-        "posicion",
-        F.row_number().over(Window.orderBy(F.col("registros").desc(), F.col(OCC))).cast("bigint"))
-    shares = with_total(ranked, df)
-    return (shares.select("posicion", OCC, "registros",
-                          percent_label(percent(F.col("registros"), F.col("_total"))).alias("pct"))
+    groups = df.groupBy(OCC).agg(rows_in(df).alias("registros"))
+    total = groups.withColumn("_total", F.sum("registros").over(Window.partitionBy()))
+    place = F.row_number().over(Window.orderBy(F.col("registros").desc(), F.col(OCC)))
+    return (total.filter(F.col(OCC).isNotNull()).withColumn("posicion", place.cast("bigint"))
+            .filter(F.col("posicion") <= k)
+            .select("posicion", OCC, "registros",
+                    percent_label(percent(F.col("registros"), F.col("_total"))).alias("pct"))
             .orderBy("posicion"))
 
 
@@ -61,7 +92,7 @@ def top_municipality_occupation(df: DataFrame, k: int = 15) -> DataFrame:
     """The largest (municipality, occupation) pairs with a short label made
     after grouping, so pairs that share a label stay separate."""
     pairs = (df.filter(F.col(MUN).isNotNull() & F.col(OCC).isNotNull())
-             .groupBy(MUN, OCC).agg(F.count(F.lit(1)).alias("n")))
+             .groupBy(MUN, OCC).agg(rows_in(df).alias("n")))
     return (pairs.orderBy(F.col("n").desc(), F.col(MUN), F.col(OCC)).limit(k)
             .withColumn("combo", pair_label(MUN, OCC)))
 
@@ -83,7 +114,7 @@ def education_heterogeneity(df: DataFrame, min_rows: int = 50, k: int = 15) -> D
     """Occupations with at least ``min_rows`` rows showing the most distinct
     education levels (ties: more rows first, then name)."""
     per = (df.filter(F.col(OCC).isNotNull()).groupBy(OCC)
-           .agg(F.count_distinct(LEVEL).alias("niveles_distintos"), F.count(F.lit(1)).alias("total")))
+           .agg(F.count_distinct(LEVEL).alias("niveles_distintos"), rows_in(df).alias("total")))
     return (per.filter(F.col("total") >= min_rows)
             .orderBy(F.col("niveles_distintos").desc(), F.col("total").desc(), F.col(OCC)).limit(k))
 
@@ -99,29 +130,33 @@ def age_band_distribution(df: DataFrame, band: str = "rango_edad") -> DataFrame:
     return counts(df, band).orderBy(band)
 
 
-def most_frequent(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """One row holding the most frequent non-null value of ``key`` (ties to
-    the lowest value); NULL when there is none."""
-    top = top_k(df, key, 1).select(F.col(key).alias(alias))
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    return one.join(top.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-
-
 def dataset_overview(df: DataFrame) -> DataFrame:
     """Headline figures: rows, distinct municipalities and occupations, and the
-    most frequent occupation, municipality, education level and area."""
-    base = df.agg(F.count(F.lit(1)).alias("total"),
-                  F.count_distinct(MUN).alias("n_municipios"),
-                  F.count_distinct(OCC).alias("n_ocupaciones"))
-    return side_by_side(base, most_frequent(df, OCC, "top_ocupacion"),
-                        most_frequent(df, MUN, "top_municipio"),
-                        most_frequent(df, LEVEL, "top_nivel"),
-                        most_frequent(df, AREA, "top_area"))
+    most frequent occupation, municipality, education level and area (ties to the
+    lowest value; NULL where a column has none)."""
+    columns = (MUN, OCC, LEVEL, AREA)
+    value = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns)))
+    return _overview(df.select(value.alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias(N)))
+
+
+def _overview(values: DataFrame) -> DataFrame:
+    """``dataset_overview`` from ``(column, value, N)``, one row per value of each column."""
+
+    def is_value(column: str) -> Column:
+        return (F.col("column") == column) & F.col("value").isNotNull()
+
+    def top(column: str) -> Column:
+        return F.min(F.when(is_value(column), F.struct(-F.col(N), "value")))["value"]
+
+    return values.agg(
+        F.coalesce(F.sum(F.when(F.col("column") == MUN, F.col(N))), F.lit(0)).alias("total"),
+        F.count_if(is_value(MUN)).alias("n_municipios"), F.count_if(is_value(OCC)).alias("n_ocupaciones"),
+        top(OCC).alias("top_ocupacion"), top(MUN).alias("top_municipio"), top(LEVEL).alias("top_nivel"), top(AREA).alias("top_area"))
 
 
 def _pivot_counts(df: DataFrame, row_key: str, col_key: str, values: Sequence[str]) -> DataFrame:
     piv = (df.filter(F.col(row_key).isNotNull()).groupBy(row_key)
-           .pivot(col_key, list(values)).agg(F.count(F.lit(1))))
+           .pivot(col_key, list(values)).agg(rows_in(df)))
     return piv.fillna(0, subset=list(values))
 
 
@@ -142,7 +177,30 @@ def education_by_top(df: DataFrame, key: str, levels: Sequence[str], k: int = 10
     """Top-``k`` values of ``key`` (rows with a NULL level count towards the
     top) x education level, zero-filled, by row total (non-null levels)
     descending."""
-    rows = top_n_semi_join(df, key, k).filter(F.col(LEVEL).isNotNull())
-    piv = _pivot_counts(rows, key, LEVEL, levels)
+    pairs = df.groupBy(key, LEVEL).agg(rows_in(df).alias(N)).filter(F.col(key).isNotNull())
+    every = pairs.withColumn("_all", F.sum(N).over(Window.partitionBy(key)))
+    place = F.dense_rank().over(Window.orderBy(F.col("_all").desc(), F.col(key)))
+    top = every.withColumn("_place", place).filter((F.col("_place") <= k) & F.col(LEVEL).isNotNull())
+    piv = _pivot_counts(top, key, LEVEL, levels)
     total = sum((F.col(f"`{lv}`") for lv in levels), F.lit(0))
     return piv.withColumn("total", total).orderBy(F.col("total").desc(), F.col(key))
+
+
+def all_analyses(grouped: DataFrame, levels: Sequence[str]) -> dict[str, DataFrame]:
+    """Every analysis by the name of its table, from ``grouped_counts``."""
+    by_level = group_of(grouped, OCC, LEVEL)
+    single = {MUN: (MUN, OCC), OCC: (MUN, OCC), LEVEL: (LEVEL, BAND), AREA: (AREA,)}
+    values = [group_of(grouped, *g).groupBy(F.lit(c).alias("column"), F.col(c).alias("value")).agg(F.sum(N).alias(N))
+              for c, g in single.items()]
+    return {
+        "frecuencia_ocupaciones": occupation_frequencies(by_level),
+        "top_ocupaciones": top_occupations(by_level),
+        "tabla_ocupaciones": top_occupations_share(by_level),
+        "concentracion": top_municipality_occupation(group_of(grouped, MUN, OCC)),
+        "heterogeneidad": education_heterogeneity(by_level),
+        "areas": area_distribution(group_of(grouped, AREA)),
+        "educacion_edad": education_by_age(group_of(grouped, LEVEL, BAND), levels),
+        "educacion_municipio": education_by_top(group_of(grouped, MUN, LEVEL), MUN, levels),
+        "educacion_ocupacion": education_by_top(by_level, OCC, levels),
+        "resumen": _overview(reduce(DataFrame.union, values)),
+    }

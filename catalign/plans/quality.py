@@ -18,14 +18,6 @@ VALIDATED_METHODS = ("exacto", "alias", "fuzzy")
 UNCLASSIFIED = "no_clasificado"
 
 
-def with_total(groups: DataFrame, table: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the row count of ``table`` to every row of ``groups`` through a
-    one-row broadcast join."""
-    total = table.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return (groups.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one").drop("_one"))
-
-
 def side_by_side(*rows: DataFrame) -> DataFrame:
     """Join one-row DataFrames into one row (broadcast joins on a constant)."""
     out = rows[0].withColumn("_one", F.lit(1))
@@ -169,7 +161,7 @@ def similarity_summary(std: DataFrame) -> DataFrame:
 def method_distribution(std: DataFrame, method: str = "divipola_metodo") -> DataFrame:
     """Rows and share of all rows per match method, misses included, largest first."""
     counts = std.groupBy(F.col(method).alias("metodo")).agg(F.count(F.lit(1)).alias("registros"))
-    return (with_total(counts, std)
+    return (counts.withColumn("_total", F.sum("registros").over(Window.partitionBy()))
             .select("metodo", "registros", percent(F.col("registros"), F.col("_total")).alias("porcentaje"))
             .orderBy(F.col("registros").desc(), F.col("metodo")))
 
