@@ -1,13 +1,12 @@
 """Exact cosine top-1 search of query vectors against a catalog of vectors.
 
 The catalog (one vector per catalog title) is size-checked, collected once and
-shipped to executors as a broadcast matrix; a catalog over the bound is
-searched in bounded blocks whose winners are merged. Query vectors stay
-distributed; each task multiplies tiles of its queries by the catalog matrix
-with NumPy and keeps only the best catalog row per query, so neither the
-query x catalog score matrix nor any pair table is materialized beyond one
-tile. Ties go to the catalog row that sorts first by the order column; a zero
-vector has cosine 0 with everything.
+shipped to executors as a broadcast index (``balls``); a catalog over the bound
+is searched in bounded blocks whose winners are merged. Query vectors stay
+distributed; each task multiplies its queries only by the groups of catalog rows
+that may still hold the best one, and keeps that one, so no pair table is ever
+materialized. Ties go to the catalog row that sorts first by the order column; a
+zero vector has cosine 0 with everything.
 """
 
 from __future__ import annotations
@@ -21,11 +20,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalign.operators.balls import BallIndex
 from catalign.operators.blocks import bounded_blocks
 
 MAX_CATALOG_BYTES_CONF = "catalign.cosine.maxCatalogBytes"
 DEFAULT_MAX_CATALOG_BYTES = 512 * 1024 ** 2
-TILE_CELLS = 4_000_000  # scores held at once per task (float64): about 32 MB
 # Tasks for the search stage. Query vectors are small next to the work they
 # cause (one catalog pass each), so the count is set explicitly rather than
 # left to adaptive execution, which would merge them by size.
@@ -38,51 +37,30 @@ def _checked(vector, width: int) -> np.ndarray:
     return np.asarray(vector, dtype=np.float64)
 
 
-def _catalog_matrix(rows, id_col: str, vec_col: str, d: int):
+def _catalog_index(rows, id_col: str, vec_col: str, d: int) -> tuple[np.ndarray, np.ndarray, BallIndex]:
     ids = np.array([r[id_col] for r in rows], dtype=np.int64)
     orders = np.array([r["_order"] for r in rows], dtype=np.int64)
     mat = np.zeros((len(rows), d), dtype=np.float64)
     for i, r in enumerate(rows):
-        v = r[vec_col]
-        if v is not None:
-            mat[i] = _checked(v, d)
-    norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
-    return ids, orders, mat, norms
+        if r[vec_col] is not None:
+            mat[i] = _checked(r[vec_col], d)
+    return ids, orders, BallIndex(mat)
 
 
-def _searcher(bc, query_key: str, query_vec: str):
+def _searcher(bc, query_key: str, query_vec: str, with_vector: bool):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cat_ids, cat_orders, cat, cat_norms = bc.value
-        m, d = cat.shape
-        tile = max(1, TILE_CELLS // max(m, 1))
+        ids, orders, index = bc.value
         for pdf in batches:
-            keys = pdf[query_key].to_numpy()
-            vecs = pdf[query_vec].to_numpy()
-            best = np.full(len(pdf), -1, dtype=np.int64)
-            best_sc = np.full(len(pdf), np.nan, dtype=np.float64)
-            for start in range(0, len(pdf), tile):
-                part = vecs[start:start + tile]
-                q = np.zeros((len(part), d), dtype=np.float64)
-                for i, v in enumerate(part):
-                    if m and v is not None and len(v):
-                        q[i] = _checked(v, d)
-                if m == 0:
-                    continue
-                qn = np.sqrt(np.einsum("ij,ij->i", q, q))
-                dots = q @ cat.T
-                denom = np.outer(qn, cat_norms)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-                arg = np.argmax(cos, axis=1)
-                best[start:start + len(part)] = arg
-                best_sc[start:start + len(part)] = cos[np.arange(len(part)), arg]
-            hit = best >= 0
-            ids_out = pd.Series(np.where(hit, cat_ids[np.maximum(best, 0)] if m else 0, 0), dtype="Int64")
-            ord_out = pd.Series(np.where(hit, cat_orders[np.maximum(best, 0)] if m else 0, 0), dtype="Int64")
-            ids_out[~hit] = pd.NA
-            ord_out[~hit] = pd.NA
-            yield pd.DataFrame({query_key: keys, "_vector": pdf[query_vec], "best_id": ids_out, "_best_order": ord_out,
-                                "similitud": best_sc})
+            q = np.zeros((len(pdf), index.width), dtype=np.float64)
+            for i, v in enumerate(pdf[query_vec] if len(ids) else ()):
+                if v is not None and len(v):
+                    q[i] = _checked(v, index.width)
+            row, cosine = index.best(q)
+            hit = row >= 0
+            out = {query_key: pdf[query_key]} | ({"_vector": pdf[query_vec]} if with_vector else {})
+            for name, values in (("best_id", ids), ("_best_order", orders)):
+                out[name] = pd.Series(values[row] if len(ids) else 0, index=pdf.index, dtype="Int64").where(hit)
+            yield pd.DataFrame(out | {"similitud": np.where(hit, cosine, np.nan)})
     return search
 
 
@@ -114,14 +92,16 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
     if len(blocks) > 1:
         spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
     vec_type = queries.schema[query_vec].dataType.simpleString()
-    schema = f"`{query_key}` {key_type}, _vector {vec_type}, best_id bigint, _best_order bigint, similitud double"
+    several = len(blocks) > 1  # the winners of several blocks are told apart by query vector
+    schema = (f"`{query_key}` {key_type}, " + f"_vector {vec_type}, " * several
+              + "best_id bigint, _best_order bigint, similitud double")
     found = []
     for cond in blocks:
         rows = cat.filter(cond).orderBy("_order", catalog_id).collect()
-        bc = spark.sparkContext.broadcast(_catalog_matrix(rows, catalog_id, catalog_vec, d))
-        found.append(spread.mapInPandas(_searcher(bc, query_key, query_vec), schema))
-    if len(found) == 1:
-        return found[0].drop("_best_order", "_vector")
+        bc = spark.sparkContext.broadcast(_catalog_index(rows, catalog_id, catalog_vec, d))
+        found.append(spread.mapInPandas(_searcher(bc, query_key, query_vec, several), schema))
+    if not several:
+        return found[0].drop("_best_order")
     merged = functools.reduce(DataFrame.unionByName, found).filter(F.col("best_id").isNotNull())
     best = F.max_by(F.struct("best_id", "similitud"),
                     F.struct(F.col("similitud"), -F.col("_best_order")))
