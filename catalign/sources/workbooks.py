@@ -2,31 +2,35 @@
 
 Workbooks cannot be split, so parallelism is across files: Spark lists and
 loads the files (``binaryFile``), and each task unzips its workbooks and
-streams the chosen sheet's XML. Two passes keep the output schema known up
-front: the first collects only the header cells of every workbook, the
-second emits the rows. Values are the text stored in the cells (shared or
-inline strings, or the raw number text); absent and empty cells and
-missing-value tokens are NULL. Headers are used exactly, padding included.
+streams the chosen sheet's XML. Every workbook is loaded once: its rows go to a
+scratch table by header, and the columns are found there, so only their names reach
+the driver. Values are the text stored in the cells (shared or inline strings, or
+the raw number text); absent and empty cells and missing-value tokens are NULL.
+Headers are used exactly, padding included.
 """
 
 from __future__ import annotations
 
 import io
-import json
 import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalign.functions.values import MISSING_TOKENS
+from catalign.session import scratch_path
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+# How workbooks store a character that XML can't hold or would change.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+ROWS_AT_ONCE = 4096
 
 
 def column_index(letters: str) -> int:
@@ -38,7 +42,8 @@ def column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{NS}t"))
+    text = "".join(t.text or "" for t in node.iter(f"{NS}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -114,57 +119,38 @@ def read_workbook_records(spark: SparkSession, folder: str | list[str], sheet: s
     header cell (first-seen order across workbooks). ``folder`` may also be a list of files."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xXmM]")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    missing = set(tokens) | {""}
 
-    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            names, heads = [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                found: dict[int, str] = {}
-                for row_no, cells in iter_sheet_rows(bytes(content), sheet):
-                    if row_no == header_row:
-                        found = cells
-                        break
-                    if row_no > header_row:
-                        break
-                names.append(_name(path))
-                heads.append(json.dumps(sorted(found.items())))
-            yield pd.DataFrame({"archivo": names, "cabecera": heads})
-
-    head_rows = files.mapInPandas(headers, "archivo string, cabecera string") \
-        .orderBy("archivo").collect()
-    columns: list[str] = []
-    for r in head_rows:
-        for _, name in json.loads(r["cabecera"]):
-            if name not in columns and name not in ("archivo_origen", "fila_hoja"):
-                columns.append(name)
-    token_set = set(tokens)
-    schema = "archivo_origen string, fila_hoja bigint" + "".join(
-        f", `{c.replace('`', '``')}` string" for c in columns)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                out: dict[str, list] = {"archivo_origen": [], "fila_hoja": []}
-                for c in columns:
-                    out[c] = []
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                name, content = _name(batch.column(0)[i].as_py()), batch.column(1)[i].as_py()
                 head: dict[int, str] = {}
-                for row_no, cells in iter_sheet_rows(bytes(content), sheet):
+                some: list[tuple[int | None, list[tuple[str, str | None]]]] = []
+                for row_no, cells in iter_sheet_rows(content, sheet):
                     if row_no == header_row:
                         head = cells
-                        continue
-                    if row_no < header_row:
-                        continue
-                    values = {head[i]: v for i, v in cells.items() if i in head and v != ""}
-                    if not values:
-                        continue
-                    out["archivo_origen"].append(_name(path))
-                    out["fila_hoja"].append(row_no)
-                    for c in columns:
-                        v = values.get(c)
-                        out[c].append(None if v is None or v in token_set else v)
-                frame = pd.DataFrame(out)
-                frame["fila_hoja"] = frame["fila_hoja"].astype("int64")
-                yield frame
-
-    return files.mapInPandas(rows, schema)
-
+                        some.append((None, [(h, str(at)) for h, at in {h: at for at, h in reversed(cells.items())}.items()]))
+                    elif row_no > header_row and any(v != "" for at, v in cells.items() if at in head):
+                        values = {head[at]: v for at, v in cells.items() if at in head and v != ""}
+                        some.append((row_no, [(h, None if v in missing else v) for h, v in values.items()]))
+                    if len(some) == ROWS_AT_ONCE:
+                        yield _record_batch(name, some)
+                        some = []
+                yield _record_batch(name, some)
+
+    path = scratch_path(spark, "workbooks")
+    files.mapInArrow(rows, "archivo_origen string, fila_hoja bigint, celdas map<string,string>").write.parquet(path)
+    stored = spark.read.parquet(path)
+    heads = stored.filter("fila_hoja is null").select("archivo_origen", F.explode("celdas").alias("columna", "lugar"))
+    first = F.min(F.struct("archivo_origen", F.col("lugar").cast("int"))).alias("primero")
+    names = [r.columna for r in heads.groupBy("columna").agg(first).orderBy("primero").collect()]
+    return stored.filter("fila_hoja is not null").select(
+        "archivo_origen", "fila_hoja",
+        *(F.element_at("celdas", F.lit(c)).alias(c) for c in names if c not in ("archivo_origen", "fila_hoja")))
+
+
+def _record_batch(name: str, rows: list[tuple[int | None, list[tuple[str, str | None]]]]) -> pa.RecordBatch:
+    cells = pa.array([c for _, c in rows], pa.map_(pa.string(), pa.string()))
+    return pa.record_batch([pa.array([name] * len(rows), pa.string()), pa.array([n for n, _ in rows], pa.int64()), cells],
+                           ["archivo_origen", "fila_hoja", "celdas"])
