@@ -9,8 +9,9 @@ nonspacing combining mark (category Mn)". Spark has no normalization
 function, so the decomposition of precomposed characters is precomputed once
 from :mod:`unicodedata` into a ``translate`` table (character -> base
 character), and combining marks already present in the input are removed with
-``\\p{Mn}``. Characters whose decomposition has several base characters
-(Hangul syllables and some Indic vowel signs) are left as they are.
+``\\p{Mn}``. Characters whose decomposition has several base characters (Hangul
+syllables and some Indic vowel signs) are taken apart one by one, in the strings
+that hold any.
 
 Case mapping is folded into the same ``translate`` table (one pass, no
 per-row case-mapping library call); only strings holding a character whose
@@ -80,6 +81,33 @@ def _fold_table(case: str) -> tuple[str, str, str]:
     return "".join(src) + "".join(dropped), "".join(dst), "".join(special)
 
 
+@functools.lru_cache(maxsize=1)
+def _several_bases() -> dict[str, str]:
+    """Characters that fold to several, Hangul syllables aside."""
+    return {ch: base for ch in map(chr, range(0xA0, 0x30000))
+            if not 0xAC00 <= ord(ch) <= 0xDFFF and len(base := _base(ch)) > 1}
+
+
+def _taken_apart(c: Column) -> Column:
+    """``c`` with every character that has several base characters replaced by them.
+
+    A Hangul syllable's place in its block gives its lead consonant, vowel and tail.
+    """
+    parts = _several_bases()
+    known = F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))
+    leads, vowels, tails = ("".join(map(chr, range(a, a + n))) for a, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+    def apart(ch: Column) -> Column:
+        place = F.ascii(ch) - 0xAC00
+        letters = [F.substring(F.lit(leads), F.floor(place / 588).cast("int") + 1, 1),
+                   F.substring(F.lit(vowels), F.floor(place % 588 / 28).cast("int") + 1, 1),
+                   F.when(place % 28 > 0, F.substring(F.lit(tails), (place % 28).cast("int"), 1)).otherwise("")]
+        return F.when(place.between(0, 11171), F.concat(*letters)).otherwise(F.coalesce(F.try_element_at(known, ch), ch))
+
+    cls = "[\\x{AC00}-\\x{D7A3}" + "".join(f"\\x{{{ord(ch):X}}}" for ch in parts) + "]"
+    return F.when(c.rlike(cls), F.array_join(F.transform(F.split(c, ""), apart), "")).otherwise(c)
+
+
 @functools.lru_cache(maxsize=1)
 def whitespace_chars() -> str:
     """Every code point Python's ``str.isspace`` accepts."""
@@ -94,7 +122,7 @@ def whitespace_class() -> str:
 
 def _folded(c: Column, case: str) -> Column:
     src, dst, special = _fold_table(case)
-    out = F.regexp_replace(F.translate(c, src, dst), r"\p{Mn}", "")
+    out = F.regexp_replace(F.translate(_taken_apart(c), src, dst), r"\p{Mn}", "")
     if special and case in ("lower", "upper"):
         fallback = F.lower(out) if case == "lower" else F.upper(out)
         cls = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in special) + "]"

@@ -38,16 +38,21 @@ def test_folding_agrees_with_unicodedata(spark, strings):
     got = df.select("s", text.clean_text("s").alias("c"), text.upper_match_key("s").alias("u"),
                     text.lower_match_key("s").alias("l")).collect()
     for r in got:
-        base = unicodedata.normalize("NFD", r.s)
-        if any(len("".join(c for c in unicodedata.normalize("NFD", ch)
-                           if unicodedata.category(c) != "Mn")) > 1 for ch in r.s):
-            continue  # several base characters (Hangul, some Indic signs) are documented as kept
-        assert base is not None
         assert r.c == py_clean(r.s)
         assert r.u == py_fold(r.s, "upper")
         assert r.l == py_fold(r.s, "lower")
 
 
+def test_characters_with_several_bases_are_taken_apart(spark):
+    every = [chr(c) for c in range(0x80, 0x30000) if not 0xD800 <= c <= 0xDFFF]
+    several = [c for c in every if len(py_fold(c, "upper")) > 1 and unicodedata.normalize("NFD", c) != c]
+    assert len(several) > 11_172
+    texts = ["x" + "".join(several[i:i + 50]) + "😀" for i in range(0, len(several), 50)]
+    got = spark.createDataFrame([(t,) for t in texts], "s string").select("s", text.upper_match_key("s").alias("u"))
+    assert all(r.u == py_fold(r.s, "upper") for r in got.collect())
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clean_text_is_idempotent(spark):
     df = spark.createDataFrame([("  ÁRBOL  Ñandú  ",)], "s string")
     once = df.select(text.clean_text("s").alias("x"))
