@@ -122,7 +122,9 @@ def whitespace_class() -> str:
 
 def _folded(c: Column, case: str) -> Column:
     src, dst, special = _fold_table(case)
-    out = F.regexp_replace(F.translate(_taken_apart(c), src, dst), r"\p{Mn}", "")
+    out = F.regexp_replace(F.translate(c, src, dst), r"\p{Mn}", "")
+    # most texts are plain ASCII by now, which is quick to see
+    out = F.when(F.octet_length(out) == F.char_length(out), out).otherwise(_taken_apart(out))
     if special and case in ("lower", "upper"):
         fallback = F.lower(out) if case == "lower" else F.upper(out)
         cls = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in special) + "]"
