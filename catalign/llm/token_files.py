@@ -5,10 +5,10 @@ and the list ``ids``. Ids are dictionary or delta encoded; row groups and pages
 have set sizes, and the page indexes of ``doc_id`` let a reader fetch some
 documents, or the lengths alone, without the rest of the file.
 
-Words are encoded by the tokenizers library and remembered. The vocabulary drops
-white space between words, so a text's ids are those of its words in turn. Texts in
-which a special token's string or the control character ``MARK`` occurs are encoded
-whole.
+Words are encoded by the tokenizers library and remembered, unless they are very long.
+The vocabulary drops white space between words, so a text's ids are those of its words in
+turn. Texts in which a special token's string or the control character ``MARK`` occurs are
+encoded whole.
 
 A null text is like an empty one: its only id is the end id. Ids must be unique.
 Other columns are ignored; an empty table gives an empty result.
@@ -16,6 +16,7 @@ Other columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,13 +30,14 @@ from tokenizers import Tokenizer
 
 from catalign.llm.byte_pairs import vocabulary_file
 from catalign.llm.order import running_total
-from catalign.llm.tables import utf8, words
+from catalign.llm.tables import utf8, words, write_and_reread
 from catalign.session import scratch_path
 
 ROW_GROUP_BYTES = 32 * 2**20
 PAGE_BYTES = 256 * 2**10
 #: About 200 MB in each Python worker.
 MOST_REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 64
 END = 2
 MARK = b"\x01"
 
@@ -50,29 +52,49 @@ class WordEncoder:
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.whole = [MARK, *(t.content.encode() for t in special)]
         self.mark_id = self._ids(MARK)[0]
+        self.lowers = self._ids(b"A").tolist() == self._ids(b"a").tolist()  # then words differing in case are one
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "\0"
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: bytes) -> np.ndarray:
         ids = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return np.frombuffer(array("I", ids), np.uint32).astype("<u4", copy=False)
 
-    def _encode(self, new: list[bytes]) -> list[bytes]:
-        """Encode words in one call, with ``MARK`` as a word between them that shows where each ends."""
-        ids = self._ids((b" " + MARK + b" ").join(new))
-        marks, raw = 4 * np.flatnonzero(ids == self.mark_id), ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)]
+    def _remember(self, new: list[bytes]) -> None:
+        """Encode words in two calls. Words of ASCII letters end with a token that says so; ``MARK`` stands
+        as a word between the others and shows where each ends."""
+        plain = [w for w in new if w.isalpha()]
+        ids = self._ids(b" ".join(plain))
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            raw = ids.tobytes()
+            self.known.update(zip(plain, [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            new = [w for w in new if not w.isalpha()]
+        if new:
+            ids = self._ids((b" " + MARK + b" ").join(new))
+            marks, raw = 4 * np.flatnonzero(ids == self.mark_id), ids.tobytes()
+            cuts = zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)
+            self.known.update(zip(new, [raw[a:b] for a, b in cuts], strict=True))
 
     def encode(self, text: bytes) -> bytes:
-        if any(s in text for s in self.whole):
+        lower = text.lower() if self.lowers else text
+        if any(s in lower for s in self.whole):
             return self._ids(text).tobytes()
-        tokens = words(text)
+        tokens = words(lower)
         new = list(set(tokens).difference(self.known))
         if len(self.known) + len(new) > MOST_REMEMBERED:
             self.known.clear()
             new = list(set(tokens))
         if new:
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, tokens))
+            self._remember(new)
+        ids = b"".join(map(self.known.__getitem__, tokens))
+        for w in new:
+            if len(w) > LONGEST_REMEMBERED:
+                del self.known[w]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +138,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                                   ["doc_id", "n_tokens", "ids_crc32"])
 
     stored = spark.read.schema("doc_id long, n_tokens int, ids array<int>").parquet(path)
-    digests = stored.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long")
+    digests = write_and_reread(
+        stored.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long"), "digests")
     return running_total(digests, [F.col("doc_id")], F.col("n_tokens"), "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
 
