@@ -389,6 +389,13 @@ def matching_worklist(spark: SparkSession, base: str) -> DataFrame:
     return curation.matching_worklist(standardize(inputs(spark, base), Options(fuzzy=True, keep_raw=True)))
 
 
+def recover_buried_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog titles that stand inside typed titles without a match."""
+    return curation.recover_buried_titles(
+        null_tokens(_t(spark, base, RECORDS)), catalogs.build_occupation_catalog(_t(spark, base, OCCUPATION_SHEET)),
+        _t(spark, base, TEXT_VECTORS))
+
+
 def similarity_summary(spark: SparkSession, base: str) -> DataFrame:
     return quality.similarity_summary(standardized_table(spark, base, OCC_RAW))
 
@@ -458,6 +465,11 @@ def education_by_occupation(spark: SparkSession, base: str) -> DataFrame:
                                       official_levels(spark, base))
 
 
+def seeker_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Records and job seekers by department, area, education level and age band, with all subtotals."""
+    return profiling.seeker_cube(standardized_table(spark, base, "ID", OCC_RAW, MUN_RAW, EDU_RAW, "edad"))
+
+
 def profile_standardized_table(spark: SparkSession, base: str) -> DataFrame:
     """Run the standardization job, then load its latest published table and
     metrics and write every descriptive analysis as a result table."""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalign.functions.text import lower_match_key
+from catalign.operators.contained import longest_contained
 from catalign.operators.fuzzy_join import fuzzy_best
 from catalign.operators.joins import attach_mapping
 
@@ -31,6 +32,7 @@ SYNONYM = "sinonimo"
 LEVEL = "nivel"
 EXACT, PARTIAL, FUZZY, MISS = "exacto", "parcial", "fuzzy", "no_clasificado"
 FUZZY_THRESHOLD = 75.0
+FEW_SYNONYMS = 500
 
 LEVEL_COL = "nivel_educativo_norm"
 METHOD_COL = "nivel_educativo_metodo"
@@ -71,13 +73,16 @@ def longest_substring_join(keys: DataFrame, rules: DataFrame, key: str = "clave"
     """Substring tier over distinct keys: the longest synonym contained in the
     key, ties to the lowest ``regla_id``. Keys containing none are absent.
 
-    The key side is the distinct keys; the synonym side is broadcast, so the
-    theta join is a broadcast nested loop over distinct keys only, and the
-    per-key winner is a grouped ``min`` with map-side partial aggregation.
+    Up to ``FEW_SYNONYMS`` are broadcast, and the theta join is a nested loop over
+    distinct keys only, with a grouped ``min`` as the winner. A longer list is searched
+    in one pass per key by an automaton.
     """
-    syn = F.broadcast(synonyms(rules))
+    syn = synonyms(rules)
     distinct = keys.select(key).filter(F.col(key) != "").distinct()
-    pairs = distinct.join(syn, F.col(key).contains(F.col("sinonimo")), "inner")
+    if syn.limit(FEW_SYNONYMS + 1).count() > FEW_SYNONYMS:
+        won = longest_contained(distinct, key, syn, "sinonimo", "regla_id").join(syn, "regla_id")
+        return won.select(key, "sinonimo", "nivel", F.lit(PARTIAL).alias("metodo"), F.lit(90.0).alias("score"))
+    pairs = distinct.join(F.broadcast(syn), F.col(key).contains(F.col("sinonimo")), "inner")
     best = F.min(F.struct((-F.col("largo")).alias("neg_len"), "regla_id", "sinonimo", "nivel"))
     return pairs.groupBy(key).agg(best.alias("b")).select(
         key, F.col("b.sinonimo").alias("sinonimo"), F.col("b.nivel").alias("nivel"),

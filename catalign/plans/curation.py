@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from catalign.functions.text import clean_text, lower_match_key, upper_match_key
 from catalign.functions.values import missing_tokens_to_null
+from catalign.operators.contained import longest_contained
+from catalign.operators.joins import attach_mapping, broadcast_if_small
 from catalign.operators.municipality import standardize_municipality
-from catalign.operators.occupation import standardize_occupation
+from catalign.operators.occupation import ACCEPTED_COL, CATALOG_FIELDS, standardize_occupation
 from catalign.sources.catalogs import build_municipality_catalog, build_occupation_catalog
 
 LOOSE_PLACES = ("fuzzy", "no_encontrado")
@@ -70,3 +72,20 @@ def catalog_update_impact(records: DataFrame, old_occupations: DataFrame, new_oc
                      old_gazetteer, new_gazetteer)
     return (titles.unionByName(places).groupBy("variable", "codigo_anterior", "codigo_nuevo")
             .agg(F.sum("registros").alias("registros")))
+
+
+def recover_buried_titles(records: DataFrame, catalog: DataFrame, vectors: DataFrame,
+                          column: str = "ocupacion") -> DataFrame:
+    """The catalog title that stands inside the typed one, for records without a match.
+
+    Titles count as whole words, and the longest wins (``longest_contained``); case,
+    accents and white space don't matter. Returns ``ID, archivo, fila`` of every record
+    with a title found, and the catalog's fields.
+    """
+    open_ = standardize_occupation(records, catalog, vectors, column).filter(~F.col(ACCEPTED_COL)).select(
+        "ID", "archivo", "fila", clean_text(column).alias("_typed"))
+    titles = catalog.select("ord", clean_text("nombre_denominacion").alias("_title"))
+    found = longest_contained(open_, "_typed", titles, "_title", "ord", whole_words=True)
+    fields = broadcast_if_small(catalog.select("ord", *CATALOG_FIELDS), ("nombre_denominacion", "nombre_ocupacion"))
+    return (attach_mapping(open_, found, "_typed").filter(F.col("ord").isNotNull()).join(fields, "ord")
+            .select("ID", "archivo", "fila", *CATALOG_FIELDS))

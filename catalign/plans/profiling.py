@@ -28,6 +28,7 @@ LEVEL = "nivel_escolaridad"
 AREA = "cuoc_area_cualificacion"
 BAND = "rango_edad"
 N = "_n"
+CUBE = ("divipola_nombre_departamento", AREA, "nivel_educativo_norm", BAND)
 GROUPS = ((MUN, OCC), (OCC, LEVEL), (MUN, LEVEL), (LEVEL, BAND), (AREA,))
 
 
@@ -204,3 +205,22 @@ def all_analyses(grouped: DataFrame, levels: Sequence[str]) -> dict[str, DataFra
         "educacion_ocupacion": education_by_top(by_level, OCC, levels),
         "resumen": _overview(reduce(DataFrame.union, values)),
     }
+
+
+def seeker_cube(df: DataFrame, dimensions: Sequence[str] = CUBE) -> DataFrame:
+    """Records and job seekers for every choice of ``dimensions`` and combination of their values.
+
+    A dimension that isn't chosen is NULL; a record without a value in a chosen one is
+    left out there. Seekers are distinct IDs, so they are counted anew for each subtotal.
+    The row over all records always exists. Records are first merged by ID and values,
+    and IDs are told apart on all tasks before anything is counted.
+    """
+    merged = df.groupBy("ID", *dimensions).agg(F.count(F.lit(1)).alias(N))
+    cube = merged.cube(*dimensions).agg(F.sum(N).alias("registros"), F.count_distinct("ID").alias("buscadores"),
+                                        *(F.grouping(d).alias(f"_all_{d}") for d in dimensions))
+    for d in dimensions:
+        cube = cube.filter((F.col(f"_all_{d}") == 1) | F.col(d).isNotNull())
+    none = df.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(d) for d in dimensions),
+                                           *(F.lit(0).cast("long").alias(n) for n in ("registros", "buscadores")))
+    return (cube.select(none.columns).union(none).groupBy(*dimensions)
+            .agg(F.sum("registros").alias("registros"), F.sum("buscadores").alias("buscadores")))
