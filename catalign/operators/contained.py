@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalign.operators.blocks import bounded_blocks
+from catalign.operators.joins import keep
 
 MAX_PHRASES_CONF = "catalign.contained.maxPhrases"
 DEFAULT_MAX_PHRASES = 1_000_000
@@ -65,7 +66,7 @@ def longest_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: s
     distinct = (texts.select(text).filter(F.col(text) != "").distinct()
                 .repartition(2 * spark.sparkContext.defaultParallelism, text))
     if len(blocks) > 1:
-        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+        distinct = keep(distinct)
     found = []
     for block in blocks:
         listed = spark.sparkContext.broadcast([(r[phrase], int(r[order])) for r in firsts.filter(block).collect()])

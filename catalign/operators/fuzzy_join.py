@@ -14,12 +14,12 @@ import functools
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalign.operators.blocks import bounded_blocks
 from catalign.operators.fuzzy import CandidateIndex
+from catalign.operators.joins import keep
 
 MAX_CANDIDATES_CONF = "catalign.fuzzy.maxCandidates"
 DEFAULT_MAX_CANDIDATES = 200_000
@@ -68,7 +68,7 @@ def fuzzy_best(keys: DataFrame, key: str, candidates: DataFrame, name: str, orde
     blocks = bounded_blocks(firsts, name, limit)
     spread = keys.select(key).repartition(parts, key)
     if len(blocks) > 1:
-        spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+        spread = keep(spread)
     threshold = float(threshold)
     schema = f"`{key}` string, `{order}` bigint, score double"
     found = []

@@ -8,6 +8,10 @@ adaptive execution splits skewed record partitions (a hot key).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +54,32 @@ def broadcast_if_small(df: DataFrame, text_cols: tuple[str, ...] = ()) -> DataFr
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
+_KEPT: ContextVar[list[DataFrame] | None] = ContextVar("kept tables", default=None)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Keep a small derived table (a key mapping) for reuse by the size check
     and the join. Lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _KEPT.get() is not None:
+        _KEPT.get().append(df)
+    return df
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Release the tables kept within the block, or the decorated function, when it ends.
+
+    For jobs whose result is written by then, so that a long-running session or stream
+    doesn't fill up.
+    """
+    before = _KEPT.set([])
+    try:
+        yield
+    finally:
+        for df in _KEPT.get():
+            df.unpersist()
+        _KEPT.reset(before)
 
 
 def attach_mapping(records: DataFrame, mapping: DataFrame, key: str,

@@ -45,16 +45,15 @@ def alias_table(aliases: DataFrame) -> DataFrame:
         "alias", F.col("b.nombre_oficial").alias("nombre_oficial"))
 
 
-def alias_rewrite(records: DataFrame, aliases: DataFrame, column: str = "municipio") -> DataFrame:
+def alias_rewrite(records: DataFrame, aliases: DataFrame, column: str = "municipio", prefix: str = "") -> DataFrame:
     """Add ``clave`` (folded name), ``clave_final`` (alias target or ``clave``)
-    and ``por_alias`` (the alias changed the key). Applied once, never chained."""
-    table = F.broadcast(alias_table(aliases))
-    keyed = records.withColumn("clave", upper_match_key(column))
-    joined = keyed.join(table, keyed["clave"] == table["alias"], "left")
-    final = F.coalesce(F.col("nombre_oficial"), F.col("clave"))
-    return (joined.withColumn("clave_final", final)
-            .withColumn("por_alias", F.col("clave_final") != F.col("clave"))
-            .drop("alias", "nombre_oficial"))
+    and ``por_alias`` (the alias changed the key), named with ``prefix``. Applied
+    once, never chained."""
+    key, final = f"{prefix}clave", f"{prefix}clave_final"
+    table = broadcast_if_small(alias_table(aliases).toDF(key, "_official"), (key, "_official"))
+    joined = records.withColumn(key, upper_match_key(column)).join(table, key, "left")
+    return (joined.withColumn(final, F.coalesce(F.col("_official"), F.col(key)))
+            .withColumn(f"{prefix}por_alias", F.col(final) != F.col(key)).drop("_official"))
 
 
 def names_by_key(catalog: DataFrame) -> DataFrame:
@@ -96,21 +95,21 @@ def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: Da
 
     ``key_source`` (default: ``records``) supplies the distinct values for the
     fuzzy tier."""
-    keyed = alias_rewrite(records, aliases, column)
+    keyed = alias_rewrite(records, aliases, column, "_mun_")
     table = broadcast_if_small(names_by_key(catalog), ("_name_key", "nombre_municipio",
                                                        "nombre_departamento"))
-    exact = table.select(F.col("_name_key").alias("clave_final"), F.col("ord").alias("_exact_ord"))
-    keyed = keyed.join(exact, on="clave_final", how="left")
-    found_exact = F.col("_exact_ord").isNotNull() & (F.col("clave_final") != "")
+    exact = table.select(F.col("_name_key").alias("_mun_clave_final"), F.col("ord").alias("_exact_ord"))
+    keyed = keyed.join(exact, on="_mun_clave_final", how="left")
+    found_exact = F.col("_exact_ord").isNotNull() & (F.col("_mun_clave_final") != "")
     if fuzzy:
         source = alias_rewrite((key_source if key_source is not None else records).select(column),
-                               aliases, column).select("clave_final")
-        open_keys = (source.filter(F.col("clave_final") != "").distinct()
-                     .join(exact.select("clave_final"), "clave_final", "left_anti"))
+                               aliases, column, "_mun_").select("_mun_clave_final")
+        open_keys = (source.filter(F.col("_mun_clave_final") != "").distinct()
+                     .join(exact.select("_mun_clave_final"), "_mun_clave_final", "left_anti"))
         names = catalog.select("ord", upper_match_key("nombre_municipio").alias("_name_key"))
-        hits = fuzzy_best(open_keys, "clave_final", names, "_name_key", "ord", threshold)
-        mapping = hits.select("clave_final", F.col("ord").alias("_fz_ord"), F.col("score").alias("_fz_sc"))
-        keyed = attach_mapping(keyed, mapping, "clave_final")
+        hits = fuzzy_best(open_keys, "_mun_clave_final", names, "_name_key", "ord", threshold)
+        mapping = hits.select("_mun_clave_final", F.col("ord").alias("_fz_ord"), F.col("score").alias("_fz_sc"))
+        keyed = attach_mapping(keyed, mapping, "_mun_clave_final")
     else:
         keyed = keyed.withColumns({"_fz_ord": F.lit(None).cast("bigint"),
                                    "_fz_sc": F.lit(None).cast("double")})
@@ -120,7 +119,7 @@ def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: Da
                        *[F.col(c).alias(f"_cat_{c}") for c in CATALOG_FIELDS]),
         ("_cat_nombre_municipio", "_cat_nombre_departamento"))
     out = keyed.withColumn("_win_ord", win_ord).join(fields, on="_win_ord", how="left")
-    method = (F.when(found_exact & F.col("por_alias"), F.lit(ALIAS))
+    method = (F.when(found_exact & F.col("_mun_por_alias"), F.lit(ALIAS))
               .when(found_exact, F.lit(EXACT))
               .when(F.col("_fz_ord").isNotNull(), F.lit(FUZZY))
               .otherwise(F.lit(MISS)))
@@ -129,7 +128,7 @@ def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: Da
     cols = {OUTPUT_FIELDS[c]: F.col(f"_cat_{c}") for c in CATALOG_FIELDS}
     cols[METHOD_COL] = method
     cols[SCORE_COL] = score
-    drop = ["clave", "clave_final", "por_alias", "_exact_ord", "_fz_ord", "_fz_sc", "_win_ord"]
+    drop = ["_mun_clave", "_mun_clave_final", "_mun_por_alias", "_exact_ord", "_fz_ord", "_fz_sc", "_win_ord"]
     drop += [f"_cat_{c}" for c in CATALOG_FIELDS]
     return out.withColumns(cols).drop(*drop)
 

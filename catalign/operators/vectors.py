@@ -16,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalign.operators.balls import BallIndex
 from catalign.operators.blocks import bounded_blocks
+from catalign.operators.joins import keep
 
 MAX_CATALOG_BYTES_CONF = "catalign.cosine.maxCatalogBytes"
 DEFAULT_MAX_CATALOG_BYTES = 512 * 1024 ** 2
@@ -90,7 +90,7 @@ def cosine_top1(queries: DataFrame, query_key: str, query_vec: str,
     key_type = queries.schema[query_key].dataType.simpleString()
     spread = queries.select(query_key, query_vec).repartition(parts, query_key)
     if len(blocks) > 1:
-        spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+        spread = keep(spread)
     vec_type = queries.schema[query_vec].dataType.simpleString()
     several = len(blocks) > 1  # the winners of several blocks are told apart by query vector
     schema = (f"`{query_key}` {key_type}, " + f"_vector {vec_type}, " * several

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalign.functions.values import percent, round_half_even
+from catalign.operators.joins import keep
 
 KPI_SIMILARITY_CUTOFF = 0.80
 VALIDATED_METHODS = ("exacto", "alias", "fuzzy")
@@ -137,8 +138,7 @@ def similarity_summary(std: DataFrame) -> DataFrame:
     accepted); the stored cosine has at most 20,001 values, so every figure is
     then computed from that small table.
     """
-    freq = (std.groupBy("cuoc_similitud", "cuoc_imputado").agg(F.count(F.lit(1)).alias("_n"))
-            .persist())
+    freq = keep(std.groupBy("cuoc_similitud", "cuoc_imputado").agg(F.count(F.lit(1)).alias("_n")))
     sim, n = F.col("cuoc_similitud"), F.col("_n")
     ok = F.coalesce(F.col("cuoc_imputado"), F.lit(False))
     stats = freq.agg(

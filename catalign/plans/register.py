@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalign.operators.joins import released_after
 from catalign.plans.standardize import Inputs, Options, standardize
 from catalign.sinks.writers import write_dataset
 from catalign.sources.filesystem import current, point_to
@@ -29,6 +30,7 @@ def latest_by_id(rows: DataFrame) -> DataFrame:
     return best.select("row.*")
 
 
+@released_after()
 def merge_upload(spark: SparkSession, inputs: Inputs, folder: str, options: Options = Options(fuzzy=False)) -> DataFrame:
     """Merge ``inputs.records`` into the register under ``folder`` and return the new register.
 

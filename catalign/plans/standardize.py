@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from catalign.functions.values import age_band, coerce_numeric, missing_tokens_to_null
 from catalign.operators.education import standardize_education
+from catalign.operators.joins import released_after
 from catalign.operators.municipality import standardize_municipality
 from catalign.operators.occupation import DEFAULT_ENCODER, THRESHOLD, standardize_occupation
 from catalign.plans import quality
@@ -137,6 +138,7 @@ def run_metrics(raw_records: DataFrame, std: DataFrame, stamp: str, seconds: flo
         *(F.lit(float(t)).alias(stage) for stage, t in (stages or {}).items()))
 
 
+@released_after()
 def run_standardization(spark: SparkSession, inputs: Inputs, out_base: str,
                         options: Options = Options(), stamp: str | None = None,
                         fmt: str = "parquet", name: str = "resultados_completos",

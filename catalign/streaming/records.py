@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from catalign.functions.values import missing_tokens_to_null
 from catalign.operators.education import LEVEL_COL, METHOD_COL, standardize_education
+from catalign.operators.joins import released_after
 from catalign.plans.standardize import Inputs, Options, standardize
 from catalign.sources.filesystem import hadoop_fs
 
@@ -51,6 +52,7 @@ def standardize_records_stream(spark: SparkSession, source: str, schema: StructT
     ``reference`` supplies the catalogs and rules (its ``records`` are not used).
     """
 
+    @released_after()
     def handle(batch: DataFrame, batch_id: int) -> None:
         inputs = Inputs(batch, reference.occupation_sheet, reference.gazetteer_sheet,
                         reference.vectors, reference.schooling_rules, reference.place_aliases)
@@ -87,6 +89,7 @@ def education_summary_stream(spark: SparkSession, source: str, schema: StructTyp
     """
     base = output.rstrip("/")
 
+    @released_after()
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = missing_tokens_to_null(batch.select(column))
         part = (standardize_education(recs, rules, column, fuzzy=False)

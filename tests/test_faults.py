@@ -10,8 +10,11 @@ import pytest
 
 from catalign.operators import vectors
 from catalign.operators.fuzzy import weighted_ratio
+from catalign.operators.joins import attach_mapping, released_after
+from catalign.operators.municipality import standardize_municipality
 from catalign.plans.standardize import Inputs, Options, run_standardization
 from catalign.sinks import writers
+from catalign.sources.catalogs import build_municipality_catalog
 from catalign.sources.delimited import read_csv_records
 from catalign.sources.snapshots import read_latest
 from catalign.sources.tables import read_table
@@ -92,3 +95,19 @@ def test_readers_see_one_whole_published_table(spark):
     after = read_latest(spark, base)
     assert written.registros == 2 and os.path.basename(after.table_path) == os.path.basename(written.ruta)
     assert sorted(r.ID for r in after.table.collect()) == ["2", "3"]
+
+
+def test_columns_named_like_the_matchers_own_pass_through(spark, sf0001):
+    records = spark.createDataFrame([("CALI", "a", "b", "c", "d")], "municipio string, clave string, clave_final string, alias string, por_alias string")
+    out = standardize_municipality(records, build_municipality_catalog(read_table(spark, sf0001, "gazetteer_sheet")),
+                                   read_table(spark, sf0001, "place_aliases"))
+    assert tuple(out.select(records.columns).first()) == ("CALI", "a", "b", "c", "d")
+
+
+def test_finished_jobs_keep_nothing_in_memory(spark):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with released_after():
+        left = attach_mapping(spark.range(5), spark.range(3).selectExpr("id", "id * 2 as twice"), "id", ())
+        assert left.where("twice = 4").count() == 1
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) > before
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == before
