@@ -116,9 +116,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
     _, plan = _plan(docs, weights, share, most)
-    chosen = _planned(docs, plan).where("_times > 0")
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(
-        *(docs[c] for c in docs.columns))
+    rows = docs.select("doc_id", "source", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    chosen = _planned(rows, plan, F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "_times"))
+    return chosen.where("_times > 0").withColumn("_copy", copies).select("row.*")
 
 
 def _plan(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +127,9 @@ def _plan(docs: DataFrame, weights: Sequence[float], share: float, most: float)
     return sizes, write_and_reread(thresholds(sizes, source_targets(sizes, weights, share, most)), "mix-thresholds")
 
 
-def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def _planned(docs: DataFrame, plan: DataFrame, has_words: Column | None = None) -> DataFrame:
+    """``docs`` with ``_times``. Thresholds are set by documents with words; others are never taken once more."""
     plan = plan.withColumnRenamed("source", "_source")
+    more = F.coalesce(place(), F.lit(0)) < plan["below"]
     return docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).withColumn(
-        "_times", plan["whole"] + (F.coalesce(place(), F.lit(0)) < plan["below"]).cast("long"))
+        "_times", plan["whole"] + (more if has_words is None else more & has_words).cast("long"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from catalign.llm.tables import utf8, words, write_and_reread
+from catalign.llm.tables import free_name, utf8, words, write_and_reread
 
 RUN = 10
 _BASE = 0x9E3779B97F4A7C15
@@ -140,19 +140,19 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     are. Documents of which no word is left are dropped. ``n_chars``, if there,
     follows the text.
     """
-    columns = docs.columns
+    columns, place_of_starts = docs.columns, free_name(docs, "_starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text if not starts.is_valid else b" ".join(keep_words(words(text), starts, window))
-                     for text, starts in zip(utf8(batch.column("text")), batch.column("_starts"), strict=True)]
+                     for text, starts in zip(utf8(batch.column("text")), batch.column(place_of_starts), strict=True)]
             place = batch.schema.get_field_index("text")
             out = batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).select(columns)
             yield out.filter(pa.array([not s.is_valid or t != b"" for s, t in
-                                       zip(batch.column("_starts"), texts, strict=True)]))
+                                       zip(batch.column(place_of_starts), texts, strict=True)]))
 
-    repeats = _without_repeats(docs, window).withColumnRenamed("starts", "_starts")
-    cut = docs.join(repeats, docs["doc_id"] == repeats["_id"], "left").drop("_id").mapInArrow(run, docs.schema)
+    repeats = _without_repeats(docs, window).withColumnRenamed("starts", place_of_starts)
+    cut = docs.join(repeats, docs["doc_id"] == repeats["_id"], "left").drop(repeats["_id"]).mapInArrow(run, docs.schema)
     if "n_chars" not in columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

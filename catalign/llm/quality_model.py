@@ -85,7 +85,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score 0.5 or more, learnt from all labels. Texts are not shuffled."""
     some = (labels.where("quality is not null").select(F.col("doc_id").alias("_id")).distinct()
             .orderBy(F.xxhash64("_id"), "_id").limit(MOST_TRAINED))
-    trained = document_figures(docs.join(F.broadcast(some), docs["doc_id"] == F.col("_id"), "left_semi"))
+    trained = document_figures(docs.join(F.broadcast(some), docs["doc_id"] == some["_id"], "left_semi"))
     model = train(write_and_reread(trained, "document-figures"), labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

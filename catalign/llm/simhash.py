@@ -170,5 +170,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2, id_column:
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each linked group the one with the smallest id stays."""
-    found = near_duplicates(docs, shingle, bits).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(found.distinct(), docs["doc_id"] == F.col("_kept_id"), "left_semi")
+    found = (near_duplicates(docs, shingle, bits).where("doc_id = component_id")
+             .select(F.col("doc_id").alias("_kept_id")).distinct())
+    return docs.join(found, docs["doc_id"] == found["_kept_id"], "left_semi")

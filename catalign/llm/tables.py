@@ -37,3 +37,11 @@ def utf8(column: pa.Array) -> Iterator[bytes | None]:
 
 def words(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where the table has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
