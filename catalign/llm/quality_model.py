@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalign.llm import boosting
-from catalign.llm.tables import utf8, words, write_and_reread
+from catalign.llm.tables import hash_sample, utf8, words, write_and_reread
 
 MOST_TRAINED = 20_000
 _KINDS = [range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1), range(ord("0"), ord("9") + 1), b" \t", b"\n",
@@ -60,8 +60,8 @@ def document_figures(docs: DataFrame) -> DataFrame:
 def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Broadcast:
     """Trees fitted to labelled rows; ``documents`` has ``doc_id`` and ``figures``."""
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("double").alias("_label")).dropna()
-    sample = (documents.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "figures", "_label")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINED).toArrow())
+    sample = hash_sample(documents.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "figures", "_label"),
+                         "doc_id", MOST_TRAINED).toArrow()
     y = sample["_label"].to_numpy()
     x = sample["figures"].combine_chunks().flatten().to_numpy().reshape(len(y), -1) if len(y) else np.zeros((0, 1))
     return documents.sparkSession.sparkContext.broadcast(boosting.fit(x, y))
@@ -83,8 +83,7 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score 0.5 or more, learnt from all labels. Texts are not shuffled."""
-    some = (labels.where("quality is not null").select(F.col("doc_id").alias("_id")).distinct()
-            .orderBy(F.xxhash64("_id"), "_id").limit(MOST_TRAINED))
+    some = hash_sample(labels.where("quality is not null").select(F.col("doc_id").alias("_id")).distinct(), "_id", MOST_TRAINED)
     trained = document_figures(docs.join(F.broadcast(some), docs["doc_id"] == some["_id"], "left_semi"))
     model = train(write_and_reread(trained, "document-figures"), labels)
 

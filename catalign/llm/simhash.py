@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from catalign.llm.blocks import comparison_blocks
 from catalign.llm.components import block_roots, connected_components
-from catalign.llm.tables import utf8, words, write_and_reread
+from catalign.llm.tables import hash_sample, utf8, words, write_and_reread
 
 SEED = 42
 SHARD_ROWS = 2048
@@ -147,10 +147,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2, id_column:
     spark = docs.sparkSession
     prints = write_and_reread(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     distinct = write_and_reread(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    shards = max(1, distinct.count() / SHARD_ROWS)
+    total = distinct.count()
+    shards = max(1, total / SHARD_ROWS)
     size = int(min(MOST_SAMPLED, SAMPLE_PER_SHARD * shards))
     depth = int(np.ceil(np.log2(min(shards, MOST_SAMPLED / SAMPLE_PER_SHARD))))
-    sample = distinct.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(size).toArrow()["fp"].to_numpy()
+    sample = hash_sample(distinct.select("fp"), "fp", size, total).toArrow()["fp"].to_numpy()
     tree = spark.sparkContext.broadcast(build_tree(sample.view(np.uint64), depth))
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalign.session import scratch_path
 
@@ -29,6 +30,19 @@ def write_and_reread(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(df: DataFrame, key: str, most: int, total: int | None = None) -> DataFrame:
+    """The ``most`` rows with the lowest hash of ``key``, in that order.
+
+    Rows above a hash that enough others are certain to lie below are left out first,
+    so about as many rows as are wanted meet in one task, however many partitions there are.
+    """
+    total = df.count() if total is None else total
+    share = (most + 8 * most**0.5 + 32) / max(total, 1)
+    if share < 1:
+        df = df.where(F.xxhash64(key) < F.lit(int(share * 2**64) - 2**63))
+    return df.orderBy(F.xxhash64(key), key).limit(most)
+
+
 def utf8(column: pa.Array) -> Iterator[bytes | None]:
     """The texts of an Arrow column as UTF-8 bytes, a few rows in memory at a time."""
     for start in range(0, len(column), SLICE_ROWS):

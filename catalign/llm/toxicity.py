@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalign.llm.tables import utf8, words, write_and_reread
+from catalign.llm.tables import hash_sample, utf8, words, write_and_reread
 
 MOST_TOXIC = 2000
 MOST_ORDINARY = 4000
@@ -124,7 +124,7 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where(~held_out & F.col("toxic").isNotNull()).select(
         F.col("doc_id").alias("_id"), (F.col("toxic") > 0).alias("toxic")).distinct()
-    some = [known.where(kind).orderBy(F.xxhash64("_id"), "_id").limit(most)
+    some = [hash_sample(known.where(kind), "_id", most)
             for kind, most in (("toxic", MOST_TOXIC), ("not toxic", MOST_ORDINARY))]
     sample = write_and_reread(
         docs.where(F.octet_length("text") <= MOST_BYTES)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from catalign.llm.blocks import comparison_blocks
 from catalign.llm.components import block_roots, connected_components
-from catalign.llm.tables import write_and_reread
+from catalign.llm.tables import hash_sample, write_and_reread
 
 CELL_ROWS = 4096
 MOST_PIVOTS = 1024
@@ -82,7 +82,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, id_column: str
         .withColumn("width", F.size("vector")), "distinct-vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     wanted = int(min(MOST_PIVOTS, max(1, -(-largest // CELL_ROWS))))
-    chosen = distinct.orderBy(F.xxhash64("node"), "node").select("vector", "width").limit(wanted).collect()
+    chosen = hash_sample(distinct, "node", wanted).select("vector", "width").collect()
     pivots = spark.sparkContext.broadcast({w: np.array([r.vector for r in chosen if r.width == w], np.float64)
                                            for w in {r.width for r in chosen}})
     reach = float(np.sqrt(2 - 2 * threshold))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from catalign.llm import mixing, passages, quality_model, simhash, toxicity
+from catalign.llm.tables import hash_sample
 
 CLASHES = ["_id", "_kept_id", "_times", "_starts", "_copy", "_source", "whole", "below", "target", "row", "figures", "starts"]
 
@@ -57,3 +58,10 @@ def test_held_out_labels_change_no_score(spark, documents):
     for model in (quality_model, toxicity):
         first, second = (sorted(map(tuple, model.score(docs, given, held_out).collect())) for given in (labels, turned))
         assert first == second
+
+
+def test_a_sample_is_the_lowest_hashes(spark):
+    rows = spark.range(50_000).withColumn("h", F.xxhash64("id"))
+    for most in (1, 300, 60_000):
+        got = [r.id for r in hash_sample(rows, "id", most).collect()]
+        assert got == [r.id for r in rows.orderBy("h", "id").limit(most).collect()]
