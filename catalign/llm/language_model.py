@@ -1,10 +1,9 @@
-"""A modified Kneser-Ney n-gram model over text symbols, kept in sorted arrays.
+"""A modified Kneser-Ney n-gram model over the bytes of UTF-8 text, kept in sorted arrays.
 
-Text is read as UTF-8 bytes, folded to ``SYMBOLS`` classes: the 26 small letters,
-one class each for capitals, digits, spaces, line ends and three kinds of
-punctuation, and seven for the bytes of other characters. There are at most
-``SYMBOLS ** ORDER`` n-grams, so the model has a proven size, about 50 MB at the
-very most, however large the corpus whose n-grams it counts.
+Every byte value is a symbol of its own, so capitals, digits, punctuation and the
+letters of every script are all told apart. The model holds each distinct sequence
+of ``ORDER`` bytes that the counted texts have, at 16 bytes a sequence, and as much
+again at most for each shorter length; it grows with the variety of the corpus.
 """
 
 from __future__ import annotations
@@ -18,48 +17,52 @@ from pyspark.sql import functions as F
 
 from catalign.llm.tables import utf8
 
-ORDER = 4
-SYMBOLS = 40
-_LINE_END = 29
-
-
-def _classes() -> np.ndarray:
-    table = np.full(256, 32, np.int64)
-    table[ord("a"):ord("z") + 1] = np.arange(26)
-    table[ord("A"):ord("Z") + 1] = 26
-    table[ord("0"):ord("9") + 1] = 27
-    table[list(b" \t\v\f")] = 28
-    table[list(b"\r\n")] = _LINE_END
-    table[list(b".,;:")] = 30
-    table[list(b"#*$%&|<>")] = 31
-    table[128:] = 33 + np.arange(128) % 7
-    return table
-
-
-CLASSES = _classes()
+ORDER = 5
+SYMBOLS = 256
+_LINE_END = ord("\n")
+GRAMS_AT_ONCE = 1 << 21
 
 
 def ngrams(text: bytes, order: int = ORDER) -> np.ndarray:
     """The key of the n-gram that ends at each byte; the text is taken to follow line ends."""
     symbols = np.full(len(text) + order - 1, _LINE_END, np.int64)
-    symbols[order - 1:] = CLASSES[np.frombuffer(text, np.uint8)]
+    symbols[order - 1:] = np.frombuffer(text, np.uint8)
     keys = symbols[:len(text)]
     for i in range(1, order):
         keys = keys * SYMBOLS + symbols[i:i + len(text)]
     return keys
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with the sum of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
 def count_ngrams(docs: DataFrame, chosen: Callable[[bytes], bool]) -> DataFrame:
     """``(gram, n)`` over all chosen texts: summed within each task, then across tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(SYMBOLS**ORDER, np.int64)
+        seen = n = np.zeros(0, np.int64)
+        fresh: list[np.ndarray] = []
+        size = 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            keys, times = np.unique(np.concatenate(fresh), return_counts=True)
+            return _summed(np.concatenate([seen, keys]), np.concatenate([n, times]))
+
         for batch in batches:
             for text in utf8(batch.column(0)):
                 if text and chosen(text):
-                    keys, times = np.unique(ngrams(text), return_counts=True)
-                    n[keys] += times
-        seen = np.flatnonzero(n)
-        yield pa.record_batch([seen, n[seen]], ["gram", "n"])
+                    fresh.append(ngrams(text))
+                    size += len(text)
+                    if size >= GRAMS_AT_ONCE:
+                        seen, n = merged()
+                        fresh, size = [], 0
+        if fresh:
+            seen, n = merged()
+        yield pa.record_batch([seen, n], ["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -94,12 +95,23 @@ def test_model_probabilities_sum_to_one():
     text = b"the cat sat on the mat. The dog sat.\n12 dogs & 3 cats " * 3
     keys, counts = np.unique(language_model.ngrams(text), return_counts=True)
     model = language_model.Model(keys, counts)
-    for context in [int(keys[0]) // 40, int(keys[-1]) // 40, 1234]:
-        every = context * 40 + np.arange(40)
-        assert abs(model._probability(every, 4).sum() - 1) < 1e-9
+    for context in [int(keys[0]) // 256, int(keys[-1]) // 256, 1234]:
+        every = context * 256 + np.arange(256)
+        assert abs(model._probability(every, 5).sum() - 1) < 1e-9
     assert model.log_perplexity(b"the cat sat") < model.log_perplexity(b"qzx&vkj%%w")
 
 
+def test_ngrams_tell_every_byte_apart(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "GRAMS_AT_ONCE", 8)
+    texts = ["Room 17, row 3", "room 18; row 3", "é è ñ", "é è ñ", None, ""]
+    want = Counter()
+    for t in texts:
+        padded = b"\n" * 4 + (t or "").encode()
+        want.update(padded[i:i + 5] for i in range(len(padded) - 4) if t)
+    got = {r.gram.to_bytes(5, "big"): r.n for r in language_model.count_ngrams(documents(texts), bool).collect()}
+    assert got == want
+
+
 def test_rule_figures_match_plain_counting(documents):
     texts = [None, "", "one", "a b c a b c", "x\nx\n \n \nx y\nx", "é # $    z", "a b a b a b a b"]
     texts += [" ".join(random.Random(i).choices("abcdé#", k=70)) for i in range(5)]
