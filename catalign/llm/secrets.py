@@ -4,7 +4,7 @@ A string that looks like hexadecimal, base-32 or base-64 is tested as symbols of
 chi-squared for an even use of the alphabet, the number of runs above and below its middle, and
 serial correlation. The sum of the three squared scores is low for random bytes and high for
 anything written. How low it gets by chance depends on length, so it is compared with ordinary
-text: all documents, cut to the same length. For base-32 and base-64 the text's words are joined, the
+text: all documents, each cut to every length in turn. For base-32 and base-64 the text's words are joined, the
 latter LikeThis; for hexadecimal, text is encoded. That gives each string a probability of being ordinary, and the
 strings are accepted up to the highest probability at which at most ``rate`` of those accepted are
 expected to be ordinary (Benjamini-Hochberg over the whole corpus). Text that is itself in base-64,
@@ -22,7 +22,6 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -81,15 +80,15 @@ def _steps(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def ordinary_steps(text: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``(encoding, length, steps)`` of a whole text cut to one of ``LENGTHS``, chosen by checksum."""
-    at = crc32(text) % len(LENGTHS)
-    n, raw = LENGTHS[at], np.frombuffer(text, np.uint8)
+    """``(encoding, length, steps)`` of a whole text cut to each of ``LENGTHS`` that it has."""
+    raw = np.frombuffer(text, np.uint8)
     written = {HEX: np.column_stack([raw >> 4, raw & 15]).ravel().astype(np.int64),
                BASE32: TABLES[BASE32][0][np.frombuffer(text.upper(), np.uint8)], BASE64: TABLES[BASE64][0][np.frombuffer(text.title(), np.uint8)]}
     for encoding, codes in written.items():
         codes = codes[codes >= 0]
-        if len(codes) >= n:
-            yield encoding, at, _steps(codes[:len(codes) // n * n].reshape(-1, n), len(ENCODINGS[encoding][0]))
+        for at, n in enumerate(LENGTHS):
+            if len(codes) >= n:
+                yield encoding, at, _steps(codes[:len(codes) // n * n].reshape(-1, n), len(ENCODINGS[encoding][0]))
 
 
 def _ordinary(docs: DataFrame) -> Counter:
