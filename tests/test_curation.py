@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalign.plans.curation import catalog_update_impact, matching_worklist
-from catalign.plans.register import merge_upload
+from catalign.plans.register import latest_by_id, merge_upload
 from catalign.plans.standardize import Inputs
 from catalign.sources.catalogs import build_municipality_catalog
 from catalign.sources.tables import read_table
@@ -59,3 +59,11 @@ def test_register_keeps_the_latest_record_whatever_the_order(spark, sf0001, orde
         register = merge_upload(spark, Inputs(spark.createDataFrame(uploads[i], RECORD), *tables), folder)
     assert sorted((r.ID, r.archivo, r.edad, r.genero) for r in register.collect()) == [
         ("1", "a", 30.0, "F"), ("2", "b", None, None), ("3", "c", 70.0, None)]
+
+
+def test_finding_the_latest_rows_moves_and_sorts_them_once(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("b", None, "y")], "ID string, n int, t string")
+    latest = latest_by_id(rows, "ID", F.struct("n"))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, None), ("b", None, "y")]
