@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -207,20 +208,42 @@ def all_analyses(grouped: DataFrame, levels: Sequence[str]) -> dict[str, DataFra
     }
 
 
+def subtotals(cells: Column, dimensions: Sequence[str]) -> Column:
+    """Each combination of values that an array of them (``cells``) adds up to, once: every
+    choice of ``dimensions``, with NULL for those not chosen."""
+    choices = list(product((True, False), repeat=len(dimensions)))
+
+    def of(cell: Column) -> Column:
+        return F.array(*(F.struct(*((cell[d] if chosen else F.lit(None).cast("string")).alias(d)
+                                    for d, chosen in zip(dimensions, choice))) for choice in choices))
+
+    return F.array_sort(F.flatten(F.transform(cells, of)))
+
+
 def seeker_cube(df: DataFrame, dimensions: Sequence[str] = CUBE) -> DataFrame:
     """Records and job seekers for every choice of ``dimensions`` and combination of their values.
 
     A dimension that isn't chosen is NULL; a record without a value in a chosen one is
-    left out there. Seekers are distinct IDs, so they are counted anew for each subtotal.
-    The row over all records always exists. Records are first merged by ID and values,
-    and IDs are told apart on all tasks before anything is counted.
+    left out there. Seekers are distinct IDs, so one with several combinations counts once
+    in what they add up to. Seekers with the same combinations are counted together, and
+    subtotals are made from these counts, not from records. The row over all records always exists.
     """
-    merged = df.groupBy("ID", *dimensions).agg(F.count(F.lit(1)).alias(N))
-    cube = merged.cube(*dimensions).agg(F.sum(N).alias("registros"), F.count_distinct("ID").alias("buscadores"),
-                                        *(F.grouping(d).alias(f"_all_{d}") for d in dimensions))
-    for d in dimensions:
-        cube = cube.filter((F.col(f"_all_{d}") == 1) | F.col(d).isNotNull())
-    none = df.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(d) for d in dimensions),
-                                           *(F.lit(0).cast("long").alias(n) for n in ("registros", "buscadores")))
-    return (cube.select(none.columns).union(none).groupBy(*dimensions)
+    def entry(cells: Column, records: Column, seekers: Column) -> Column:
+        return F.struct(cells.alias("cells"), records.alias("registros"), seekers.alias("buscadores"))
+
+    cell = F.struct(*dimensions)
+    merged = df.groupBy("ID", cell.alias("cell")).agg(F.count(F.lit(1)).alias(N))
+    found = merged.groupBy("ID").agg(F.array_sort(F.collect_list(F.struct("cell", N))).alias("found"))
+    none, one = F.lit(0).cast("long"), F.col("ID").isNotNull().cast("long")
+    by_cell = F.transform("found", lambda f: entry(F.array(f["cell"]), f[N], none))
+    single = F.array(entry(F.col("found.cell"), F.col("found")[0][N], one))
+    several = F.concat(F.array(entry(F.col("found.cell"), none, one)), by_cell)
+    counted = (found.select(F.inline(F.when(F.size("found") == 1, single).otherwise(several)))
+               .groupBy("cells").agg(F.sum("registros").alias("registros"), F.sum("buscadores").alias("buscadores")))
+    sums = counted.select(subtotals(F.col("cells"), dimensions).alias("sums"), "registros", "buscadores")
+    first = F.filter("sums", lambda s, i: ~s.eqNullSafe(F.get("sums", i - 1)))
+    empty = df.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(d) for d in dimensions),
+                                            none.alias("registros"), none.alias("buscadores"))
+    return (sums.select(F.explode(first).alias("sum"), "registros", "buscadores")
+            .select("sum.*", "registros", "buscadores").union(empty).groupBy(*dimensions)
             .agg(F.sum("registros").alias("registros"), F.sum("buscadores").alias("buscadores")))

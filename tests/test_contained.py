@@ -64,3 +64,8 @@ def test_cube_counts_people_once_in_every_subtotal(spark):
                    ("x", "p"): (2, 1), ("y", "p"): (1, 1), ("x", "q"): (1, 0)}
     empty = profiling.seeker_cube(df.limit(0), ["a", "b"]).collect()
     assert [tuple(r) for r in empty] == [(None, None, 0, 0)]
+
+
+def test_cube_does_not_copy_records_for_each_subtotal(spark):
+    df = spark.createDataFrame([("1", "x", "p"), ("1", "y", "p")], "ID string, a string, b string")
+    assert "Expand" not in profiling.seeker_cube(df, ["a", "b"])._jdf.queryExecution().optimizedPlan().toString()
