@@ -7,9 +7,9 @@ department is never consulted). Keys still unresolved may go to the fuzzy tier
 (best weighted fuzzy score over all catalog names, accepted at ``threshold``).
 Misses and blank keys give ``no_encontrado``, score 0 and NULL fields.
 
-Plan shape: alias and exact tiers are broadcast hash joins against bounded
-tables, so the records are not shuffled; the hot key of a big city resolves
-there. Only distinct unresolved keys reach the fuzzy tier.
+Plan shape: each distinct typed name is folded and looked up once, and only
+distinct unresolved keys reach the fuzzy tier. The result, one row per typed
+name, is joined back to the records, which are not shuffled when it is small.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from catalign.functions.text import upper_match_key
 from catalign.operators.fuzzy_join import fuzzy_best
-from catalign.operators.joins import attach_mapping, broadcast_if_small
+from catalign.operators.joins import attach_mapping, broadcast_if_small, folded_values, keep
 
 ALIAS, EXACT, FUZZY, MISS = "alias", "exacto", "fuzzy", "no_encontrado"
 FUZZY_THRESHOLD = 80.0
@@ -49,9 +49,14 @@ def alias_rewrite(records: DataFrame, aliases: DataFrame, column: str = "municip
     """Add ``clave`` (folded name), ``clave_final`` (alias target or ``clave``)
     and ``por_alias`` (the alias changed the key), named with ``prefix``. Applied
     once, never chained."""
+    return with_alias(records.withColumn(f"{prefix}clave", upper_match_key(column)), aliases, prefix)
+
+
+def with_alias(keyed: DataFrame, aliases: DataFrame, prefix: str = "") -> DataFrame:
+    """``alias_rewrite`` for rows that have ``clave`` already."""
     key, final = f"{prefix}clave", f"{prefix}clave_final"
     table = broadcast_if_small(alias_table(aliases).toDF(key, "_official"), (key, "_official"))
-    joined = records.withColumn(key, upper_match_key(column)).join(table, key, "left")
+    joined = keyed.join(table, key, "left")
     return (joined.withColumn(final, F.coalesce(F.col("_official"), F.col(key)))
             .withColumn(f"{prefix}por_alias", F.col(final) != F.col(key)).drop("_official"))
 
@@ -93,42 +98,35 @@ def standardize_municipality(records: DataFrame, catalog: DataFrame, aliases: Da
     """Add the six catalog fields (``divipola_*``, ``longitud``, ``latitud``),
     ``divipola_metodo`` and ``divipola_score`` to every record.
 
-    ``key_source`` (default: ``records``) supplies the distinct values for the
-    fuzzy tier."""
-    keyed = alias_rewrite(records, aliases, column, "_mun_")
+    ``key_source`` (default: ``records``) supplies the distinct values."""
+    key, typed = "_mun_clave_final", "_mun_typed"
+    source = key_source if key_source is not None else records
+    values = with_alias(folded_values(source, column, typed, "_mun_clave", upper_match_key), aliases, "_mun_")
     table = broadcast_if_small(names_by_key(catalog), ("_name_key", "nombre_municipio",
                                                        "nombre_departamento"))
-    exact = table.select(F.col("_name_key").alias("_mun_clave_final"), F.col("ord").alias("_exact_ord"))
-    keyed = keyed.join(exact, on="_mun_clave_final", how="left")
-    found_exact = F.col("_exact_ord").isNotNull() & (F.col("_mun_clave_final") != "")
+    exact = table.select(F.col("_name_key").alias(key), F.col("ord").alias("_exact_ord"))
+    values = keep(values.filter(F.col(key) != "").join(exact, on=key, how="left"))
+    found_exact = F.col("_exact_ord").isNotNull()
     if fuzzy:
-        source = alias_rewrite((key_source if key_source is not None else records).select(column),
-                               aliases, column, "_mun_").select("_mun_clave_final")
-        open_keys = (source.filter(F.col("_mun_clave_final") != "").distinct()
-                     .join(exact.select("_mun_clave_final"), "_mun_clave_final", "left_anti"))
+        open_keys = values.filter(~found_exact).select(key).distinct()
         names = catalog.select("ord", upper_match_key("nombre_municipio").alias("_name_key"))
-        hits = fuzzy_best(open_keys, "_mun_clave_final", names, "_name_key", "ord", threshold)
-        mapping = hits.select("_mun_clave_final", F.col("ord").alias("_fz_ord"), F.col("score").alias("_fz_sc"))
-        keyed = attach_mapping(keyed, mapping, "_mun_clave_final")
+        hits = fuzzy_best(open_keys, key, names, "_name_key", "ord", threshold)
+        values = values.join(hits.select(key, F.col("ord").alias("_fz_ord"), F.col("score").alias("_fz_sc")), key, "left")
     else:
-        keyed = keyed.withColumns({"_fz_ord": F.lit(None).cast("bigint"),
-                                   "_fz_sc": F.lit(None).cast("double")})
-    win_ord = F.when(found_exact, F.col("_exact_ord")).otherwise(F.col("_fz_ord"))
+        values = values.withColumns({"_fz_ord": F.lit(None).cast("bigint"),
+                                     "_fz_sc": F.lit(None).cast("double")})
+    method = (F.when(found_exact & F.col("_mun_por_alias"), F.lit(ALIAS))
+              .when(found_exact, F.lit(EXACT)).otherwise(F.lit(FUZZY)))
+    found = values.select(
+        typed, F.coalesce("_exact_ord", "_fz_ord").alias("_win_ord"), method.alias("_mun_met"),
+        F.when(found_exact, F.lit(100.0)).otherwise(F.col("_fz_sc")).alias("_mun_sc")).filter(F.col("_win_ord").isNotNull())
+    matched = attach_mapping(records.withColumn(typed, F.col(column).cast("string")), found, typed, (typed, "_mun_met"))
     fields = broadcast_if_small(
         catalog.select(F.col("ord").alias("_win_ord"),
                        *[F.col(c).alias(f"_cat_{c}") for c in CATALOG_FIELDS]),
         ("_cat_nombre_municipio", "_cat_nombre_departamento"))
-    out = keyed.withColumn("_win_ord", win_ord).join(fields, on="_win_ord", how="left")
-    method = (F.when(found_exact & F.col("_mun_por_alias"), F.lit(ALIAS))
-              .when(found_exact, F.lit(EXACT))
-              .when(F.col("_fz_ord").isNotNull(), F.lit(FUZZY))
-              .otherwise(F.lit(MISS)))
-    score = (F.when(found_exact, F.lit(100.0))
-             .otherwise(F.coalesce(F.col("_fz_sc"), F.lit(0.0))))
     cols = {OUTPUT_FIELDS[c]: F.col(f"_cat_{c}") for c in CATALOG_FIELDS}
-    cols[METHOD_COL] = method
-    cols[SCORE_COL] = score
-    drop = ["_mun_clave", "_mun_clave_final", "_mun_por_alias", "_exact_ord", "_fz_ord", "_fz_sc", "_win_ord"]
-    drop += [f"_cat_{c}" for c in CATALOG_FIELDS]
-    return out.withColumns(cols).drop(*drop)
-
+    cols[METHOD_COL] = F.coalesce(F.col("_mun_met"), F.lit(MISS))
+    cols[SCORE_COL] = F.coalesce(F.col("_mun_sc"), F.lit(0.0))
+    return (matched.join(fields, on="_win_ord", how="left").withColumns(cols)
+            .drop(typed, "_win_ord", "_mun_met", "_mun_sc", *[f"_cat_{c}" for c in CATALOG_FIELDS]))

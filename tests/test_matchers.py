@@ -247,3 +247,34 @@ def test_fuzzy_blocked_search_equals_one_search(spark):
     assert got == expected
     whole = {(r.k, r.ord, round(r.score, 9)) for r in fuzzy_best(kdf, "k", cands, "nombre", "ord", 75).collect()}
     assert whole == expected
+
+
+@pytest.mark.parametrize("column", ["municipio", "nivel_escolaridad", "ocupacion"])
+def test_each_spelling_is_folded_once(spark, rules, gazetteer, aliases, monkeypatch, column):
+    """Folding is counted: it must grow with the different spellings, not with the records."""
+    folds = spark.sparkContext.accumulator(0)
+
+    def fold(text):
+        folds.add(1)
+        return (text or "").strip().upper() if column == "municipio" else (text or "").strip().lower()
+
+    counted = F.udf(fold, "string")
+    records = spark.createDataFrame([(i, ("Cali ", "bachiller", None)[i % 3]) for i in range(3000)], f"i long, {column} string")
+    if column == "municipio":
+        monkeypatch.setattr(municipality, "upper_match_key", counted)
+        out = municipality.standardize_municipality(records, gazetteer, aliases)
+        found = "divipola_metodo = 'alias'"
+    elif column == "nivel_escolaridad":
+        monkeypatch.setattr(education, "lower_match_key", counted)
+        out = education.standardize_education(records, rules)
+        found = "nivel_educativo_metodo = 'exacto'"
+    else:
+        monkeypatch.setattr(occupation, "clean_text", counted)
+        catalog = spark.createDataFrame([(1, "1.1", "Bachiller", "1", "Otros", "Otra")],
+                                        "ord long, codigo_denominacion string, nombre_denominacion string, "
+                                        "codigo_ocupacion string, nombre_ocupacion string, area_cualificacion string")
+        vectors = spark.createDataFrame([("enc-a", "bachiller", [1.0, 0.0])], "encoder_id string, texto string, vector array<double>")
+        out = occupation.standardize_occupation(records, catalog, vectors)
+        found = "cuoc_imputado"
+    assert out.where(found).count() == 1000 and out.count() == 3000
+    assert 0 < folds.value < 1000
