@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalign.functions.text import clean_text, lower_match_key, upper_match_key
 from catalign.functions.values import missing_tokens_to_null
 from catalign.operators.contained import longest_contained
-from catalign.operators.joins import attach_mapping, broadcast_if_small
+from catalign.operators.joins import attach_mapping, broadcast_if_small, keep
 from catalign.operators.municipality import standardize_municipality
 from catalign.operators.occupation import ACCEPTED_COL, CATALOG_FIELDS, standardize_occupation
 from catalign.sources.catalogs import build_municipality_catalog, build_occupation_catalog
@@ -26,22 +26,26 @@ def matching_worklist(std: DataFrame) -> DataFrame:
     as ``_raw`` columns. Each value comes with how it was matched and the name
     proposed for it, both NULL for occupations. Blank values are left out.
     """
-    def entry(variable: str, value: Column, loose: Column, method: Column, proposal: Column) -> Column:
-        return F.struct(F.lit(variable).alias("variable"), F.when(loose, value).alias("valor"),
+    def entry(variable: str, value: str, loose: Column, method: Column, proposal: Column) -> Column:
+        return F.struct(F.lit(variable).alias("variable"), F.when(loose, F.col(value).cast("string")).alias("_typed"),
                         method.alias("metodo"), proposal.alias("propuesta"))
 
     none = F.lit(None).cast("string")
     place, level = F.col("divipola_metodo"), F.col("nivel_educativo_metodo")
     entries = F.array(
-        entry("ocupacion", clean_text("ocupacion_raw"), ~F.col("cuoc_imputado"), none, none),
-        entry("municipio", upper_match_key("municipio"), place.isin(*LOOSE_PLACES), place,
+        entry("ocupacion", "ocupacion_raw", ~F.col("cuoc_imputado"), none, none),
+        entry("municipio", "municipio", place.isin(*LOOSE_PLACES), place,
               F.col("divipola_nombre_municipio")),
-        entry("nivel_escolaridad", lower_match_key("nivel_escolaridad_raw"), level.isin(*LOOSE_LEVELS), level,
+        entry("nivel_escolaridad", "nivel_escolaridad_raw", level.isin(*LOOSE_LEVELS), level,
               F.col("nivel_educativo_norm")))
-    return (std.select(F.inline(entries)).where("valor <> ''")
-            .groupBy("variable", "valor")
+    # counted as typed first, so that each spelling is folded once; kept, as the condition on folded values would else move to the records
+    typed = (std.select(F.inline(entries)).where("_typed IS NOT NULL").groupBy("variable", "_typed")
+             .agg(F.min("metodo").alias("metodo"), F.min("propuesta").alias("propuesta"), F.count(F.lit(1)).alias("registros")))
+    folded = (F.when(F.col("variable") == "ocupacion", clean_text("_typed"))
+              .when(F.col("variable") == "municipio", upper_match_key("_typed")).otherwise(lower_match_key("_typed")))
+    return (keep(typed.withColumn("valor", folded).drop("_typed")).where("valor <> ''").groupBy("variable", "valor")
             .agg(F.min("metodo").alias("metodo"), F.min("propuesta").alias("propuesta"),
-                 F.count(F.lit(1)).alias("registros"))
+                 F.sum("registros").alias("registros"))
             .orderBy(F.desc("registros"), "variable", "valor"))
 
 
